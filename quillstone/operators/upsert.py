@@ -1,0 +1,24 @@
+"""Keyed upsert (merge) of a source into a target table.
+
+Matched target rows are replaced whole by the source row, unmatched source rows are
+inserted and every other target row is kept. There is no delete and no recency test.
+A NULL key matches nothing: the source's NULL-key row is inserted beside the target's.
+
+Expressed as ``target LEFT ANTI JOIN source ∪ source``: Spark shuffles both sides on
+the key once (or broadcasts a small batch), and the result is written to a new table
+version instead of rewriting files in place.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def upsert(target: DataFrame | None, source: DataFrame, keys: list[str]) -> DataFrame:
+    """The target table after merging ``source`` on ``keys``; a missing target is empty.
+
+    ``source`` must hold at most one row per non-NULL key (de-duplicate it first)."""
+    if target is None:
+        return source
+    kept = target.join(source.select(*keys), on=keys, how="left_anti")
+    return kept.unionByName(source, allowMissingColumns=True)
