@@ -82,6 +82,9 @@ class Lakehouse:
         writer.parquet(target)
         return self.read(layer, schema, name)
 
+    def exists_path(self, path: str) -> bool:
+        return files.exists(self.spark, path)
+
     # ---- append tables ----------------------------------------------------------
     def append_path(self, layer: str, schema: str, name: str) -> str:
         return self.path(layer, schema, name)
