@@ -136,3 +136,74 @@ SELECT *, CAST(CAST(timezone('UTC', last_purchase_date) AS DATE)
        TIMESTAMPTZ '2026-07-01 09:00:00+00' AS _aggregated_timestamp
 FROM agg
 """
+
+BRONZE_INGESTION_STATS_SQL = """
+SELECT count(*) AS total_records, min(_ingestion_timestamp) AS first_ingestion,
+       max(_ingestion_timestamp) AS last_ingestion
+FROM txn_bronze
+"""
+
+# Raw bronze values against the validity predicates; NULL counts as invalid.
+BRONZE_VALIDITY_COUNTS_SQL = """
+WITH flags AS (
+  SELECT coalesce(starts_with(transaction_id, 'TXN') AND length(transaction_id) = 9, false) AS t_ok,
+         coalesce(starts_with(customer_id, 'CUST') AND length(customer_id) = 8, false) AS c_ok,
+         coalesce(quantity > 0, false) AS q_ok,
+         coalesce(transaction_date >= TIMESTAMPTZ '2026-07-01 09:00:00+00' - INTERVAL 366 DAY, false) AS d_ok
+  FROM txn_bronze
+)
+SELECT 'transaction_id_format' AS check_name, count(*) FILTER (WHERE NOT t_ok) AS invalid_rows, count(*) AS total_rows FROM flags
+UNION ALL SELECT 'customer_id_format', count(*) FILTER (WHERE NOT c_ok), count(*) FROM flags
+UNION ALL SELECT 'quantity_positive', count(*) FILTER (WHERE NOT q_ok), count(*) FROM flags
+UNION ALL SELECT 'date_recent', count(*) FILTER (WHERE NOT d_ok), count(*) FROM flags
+"""
+
+SILVER_QUALITY_PROFILE_SQL = f"""
+WITH silver AS ({SILVER_SALES_SQL}),
+c AS (
+  SELECT count(*) AS total_records,
+         count(*) FILTER (WHERE customer_id IS NULL) AS null_customer_ids,
+         count(*) FILTER (WHERE net_amount < 0) AS negative_amounts,
+         count(*) FILTER (WHERE transaction_date > TIMESTAMPTZ '2026-07-01 09:00:00+00') AS future_dates
+  FROM silver
+)
+SELECT 'total_records' AS check_name, total_records AS value, 'PASS' AS status FROM c
+UNION ALL SELECT 'null_customer_ids', null_customer_ids,
+                 CASE WHEN null_customer_ids = 0 THEN 'PASS' ELSE 'WARNING' END FROM c
+UNION ALL SELECT 'negative_amounts', negative_amounts,
+                 CASE WHEN negative_amounts = 0 THEN 'PASS' ELSE 'WARNING' END FROM c
+UNION ALL SELECT 'future_dates', future_dates,
+                 CASE WHEN future_dates = 0 THEN 'PASS' ELSE 'WARNING' END FROM c
+"""
+
+ROWS_PER_STORE_SQL = f"""
+WITH silver AS ({SILVER_SALES_SQL})
+SELECT store_id, count(*) AS row_count FROM silver GROUP BY store_id
+"""
+
+SILVER_PREVIEW_SQL = f"""
+WITH silver AS ({SILVER_SALES_SQL})
+SELECT *, CAST(row_number() OVER (ORDER BY transaction_id COLLATE "C" ASC NULLS LAST) AS INTEGER) AS position
+FROM silver ORDER BY transaction_id COLLATE "C" ASC NULLS LAST LIMIT 5
+"""
+
+SALES_TABLE_COUNTS_SQL = f"""
+SELECT 'bronze' AS table_name, (SELECT count(*) FROM txn_bronze) AS row_count
+UNION ALL SELECT 'silver', (SELECT count(*) FROM ({SILVER_SALES_SQL}))
+UNION ALL SELECT 'daily_sales_summary', (SELECT count(*) FROM ({DAILY_SALES_SUMMARY_SQL}))
+UNION ALL SELECT 'product_performance', (SELECT count(*) FROM ({PRODUCT_PERFORMANCE_SQL}))
+UNION ALL SELECT 'store_performance', (SELECT count(*) FROM ({STORE_PERFORMANCE_SQL}))
+UNION ALL SELECT 'customer_lifetime_value', (SELECT count(*) FROM ({CUSTOMER_LIFETIME_VALUE_SQL}))
+"""
+
+REFRESH_GOLD_MARTS_SQL = f"""
+SELECT * FROM ({SALES_TABLE_COUNTS_SQL}) WHERE table_name NOT IN ('bronze', 'silver')
+"""
+
+DISTINCT_CUSTOMER_COUNT_MATCH_SQL = f"""
+WITH l AS (SELECT count(DISTINCT customer_id) AS left_count FROM ({SILVER_SALES_SQL})),
+     r AS (SELECT count(DISTINCT customer_id) AS right_count FROM ({CUSTOMER_LIFETIME_VALUE_SQL}))
+SELECT left_count, right_count, CAST(CASE WHEN left_count = right_count THEN 0 ELSE 1 END AS INTEGER)
+       AS violations
+FROM l, r
+"""

@@ -13,7 +13,9 @@ from tests.compare import assert_same_rows, duckdb_frame
     ("store_performance", sales_sql.STORE_PERFORMANCE_SQL),
     ("customer_lifetime_value", sales_sql.CUSTOMER_LIFETIME_VALUE_SQL),
 ])
-def test_sales_against_sql(spark, sf001, job, sql):
-    actual = getattr(sales, job)(spark, sf001).toPandas()
-    expected = duckdb_frame(sf001, sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sales_against_sql(spark, data_root, job, sql, scale):
+    data_dir = f"{data_root}/{scale}"
+    actual = getattr(sales, job)(spark, data_dir).toPandas()
+    expected = duckdb_frame(data_dir, sql)
     assert_same_rows(actual, expected)
