@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from quillstone.functions import ks
 
 EPS = 1e-8
+# Most (group, feature) partitions whose range cut points are fixed on the driver.
+MAX_FIXED_PARTS = 20_000
 BUCKETS = 10
 SIDES = ("baseline", "current")
 
@@ -57,10 +59,25 @@ def running_counts(counts: DataFrame, part: list[str], order: str, cols: list[st
     sum inside each piece plus the totals of earlier pieces gives the exact result while
     no task holds more than about one piece of one partition."""
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = counts.groupBy(*part).agg(
-        F.percentile_approx(order, probs, accuracy).alias("_cuts"))
-    ranged = counts.join(cuts, part).withColumn(
-        "_range", F.size(F.filter("_cuts", lambda c: c < F.col(order)))).drop("_cuts")
+    if not probs:
+        ranged = counts.withColumn("_range", F.lit(0))
+    else:
+        sketch = counts.groupBy(*part).agg(
+            F.percentile_approx(order, probs, accuracy).alias("_cuts"))
+        # The cut points are fixed once (``ranges`` numbers per partition) so that every
+        # later use, including a recomputation after a lost executor, sees the same
+        # ranges. Only a bounded number of partitions is brought to the driver and
+        # broadcast; beyond that the sketch stays distributed and the join is planned by
+        # size.
+        spark = counts.sparkSession
+        fixed = sketch.limit(MAX_FIXED_PARTS + 1).collect()
+        if len(fixed) <= MAX_FIXED_PARTS:
+            cuts = F.broadcast(spark.createDataFrame(fixed, sketch.schema))
+        else:
+            cuts = sketch
+        cut_list = F.coalesce(F.col("_cuts"), F.array().cast("array<double>"))
+        ranged = counts.join(cuts, part).withColumn(
+            "_range", F.size(F.filter(cut_list, lambda c: c < F.col(order)))).drop("_cuts")
     within = Window.partitionBy(*part, "_range").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns({f"_local_{c}": F.sum(c).over(within) for c in cols})
@@ -284,7 +301,7 @@ def drift_report(psi_df: DataFrame, ks_df: DataFrame, groups: list[str] | None =
         F.coalesce("n_baseline", F.lit(0)).cast("bigint").alias("n_baseline"),
         F.coalesce("n_current", F.lit(0)).cast("bigint").alias("n_current"),
         F.when(few, null_d).otherwise(F.col("psi")).alias("psi"),
-        F.col("out_of_range").cast("bigint").alias("out_of_range"),
+        F.coalesce(F.col("out_of_range"), F.lit(0)).cast("bigint").alias("out_of_range"),
         F.when(few, null_d).otherwise(F.col("ks_stat")).alias("ks_stat"),
         F.when(few, null_d).otherwise(F.col("ks_pvalue")).alias("ks_pvalue"),
         F.when(few, F.lit(None).cast("boolean")).otherwise(drift).alias("drift"),

@@ -32,6 +32,11 @@ def feature_matrix(df: DataFrame, features: list[str] = FEATURES, label: str = "
                      F.col(label).cast("int").alias("label"))
 
 
+def drop_incomplete(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Rows with no missing value (NULL or NaN) in ``cols`` (all columns by default)."""
+    return df.na.drop("any", subset=cols)
+
+
 def numeric_features(df: DataFrame, exclude: tuple = ("row_id", "label", "target")) -> list[str]:
     """The numeric columns of a table, booleans and identifiers excluded."""
     return [f.name for f in df.schema.fields

@@ -11,9 +11,11 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quillstone.operators import drift
 from quillstone.plans.common import lakehouse, table
+from quillstone.sources.csv_tree import read_csv, write_csv
 
 FEATURES = ["basket_value", "visits_30d", "days_since_visit", "discount_share", "tenure_months"]
 BASELINE = (dt.date(2026, 5, 1), dt.date(2026, 6, 1))
@@ -52,9 +54,12 @@ def feature_statistics(spark: SparkSession, data_dir: str, out_dir: str | None =
         .join(stats, "feature", "left") \
         .select("feature", "mean", "std", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
     path = out_dir or os.path.join(lakehouse(spark).root, "reports", "feature_statistics")
-    stats.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema("feature string, mean double, std double, count bigint") \
-        .option("header", True).csv(path)
+    write_csv(stats, path, single_file=True)
+    schema = T.StructType([T.StructField("feature", T.StringType()),
+                           T.StructField("mean", T.DoubleType()),
+                           T.StructField("std", T.DoubleType()),
+                           T.StructField("count", T.LongType())])
+    return read_csv(spark, path, schema)
 
 
 def quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +124,11 @@ def daily_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = drift.exact_edges(s.base_counts)
     days = table(spark, data_dir, "feature_rows").filter(_between(CURRENT)) \
         .select("snapshot_date").distinct()
-    keys = days.crossJoin(s.feature_names)
+    n_base = s.base_counts.groupBy("feature").agg(F.sum("n").alias("n_baseline"))
+    keys = days.crossJoin(s.feature_names).join(n_base, "feature", "left")
+    stats = drift.ks_statistic(s.base_counts, s.cur_counts, ["snapshot_date"]).drop("n_baseline")
+    ks_df = drift.with_ks_pvalue(keys.join(stats, ["snapshot_date", "feature"], "left"))
     psi_df = drift.psi(s.base_counts, s.cur_counts, edges, groups=["snapshot_date"])
-    ks_df = drift.with_ks_pvalue(
-        keys.join(drift.ks_statistic(s.base_counts, s.cur_counts, ["snapshot_date"]),
-                  ["snapshot_date", "feature"], "left")
-            .withColumn("n_baseline", F.coalesce("n_baseline", F.first("n_baseline", True).over(
-                __import__("pyspark.sql").sql.Window.partitionBy("feature")))))
     return drift.drift_report(psi_df, ks_df, groups=["snapshot_date"])
 
 

@@ -13,6 +13,7 @@ from quillstone.operators import drift as drift_ops
 from quillstone.operators import ml, scoring
 from quillstone.plans import drift
 from quillstone.plans.common import lakehouse, table
+from quillstone.sources.csv_tree import write_csv
 from quillstone.sources.tables import Lakehouse
 
 FEATURES = ml.FEATURES
@@ -111,8 +112,8 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, lake: Lakehouse | N
     model = PipelineModel.load(path)
     evaluation = labelled_baseline(spark, data_dir)
     stats = drift_ops.feature_statistics(drift_ops.long_values(evaluation, FEATURES))
-    stats.coalesce(1).write.mode("overwrite").option("header", True) \
-        .csv(os.path.join(lake.root, "reports", "evaluation_feature_statistics"))
+    write_csv(stats, os.path.join(lake.root, "reports", "evaluation_feature_statistics"),
+              single_file=True)
     acc = ml.accuracy(ml.predict(model, evaluation, ["label"]))
     return acc.select("n_rows", "accuracy")
 
@@ -172,9 +173,8 @@ def prepare_training_set(spark: SparkSession, data_dir: str, signal: str | None
     rows = _rows(spark, data_dir)
     if signal != "DRIFT":
         return rows.limit(0)
-    june = rows.filter(drift._between(drift.CURRENT)).na.drop("any")
-    june.write.mode("overwrite").option("header", True).csv(
-        os.path.join(lake.root, "ml", "training_set"))
+    june = ml.drop_incomplete(rows.filter(drift._between(drift.CURRENT)))
+    write_csv(june, os.path.join(lake.root, "ml", "training_set"))
     return june
 
 

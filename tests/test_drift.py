@@ -4,6 +4,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from quillstone.functions.ks import exact_two_sample_pvalue, two_sample_pvalue
@@ -133,3 +134,57 @@ def test_drift_report_flags(spark, sf001):
     for r in rows.values():
         expected = (r.psi is not None and r.psi > 0.1) or (r.ks_pvalue is not None and r.ks_pvalue < 0.05)
         assert r.drift == expected
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 64])
+def test_running_counts_match_cumsum(spark, ranges):
+    from quillstone.operators.drift import running_counts
+    rng = np.random.default_rng(7)
+    rows = []
+    for part in ("a", "b"):
+        values = np.unique(np.round(rng.normal(size=500), 3))
+        for v in values:
+            rows.append((part, float(v), int(rng.integers(1, 5))))
+    df = spark.createDataFrame(rows, "p string, v double, n long")
+    got = running_counts(df, ["p"], "v", ["n"], ranges=ranges).toPandas()
+    ref = pd.DataFrame(rows, columns=["p", "v", "n"]).sort_values(["p", "v"])
+    ref["cum_n"] = ref.groupby("p")["n"].cumsum()
+    merged = ref.merge(got, on=["p", "v"], suffixes=("", "_got"))
+    assert len(merged) == len(ref)
+    assert (merged["cum_n"] == merged["cum_n_got"]).all()
+
+
+def test_edge_cases(spark):
+    from quillstone.operators import drift as ops
+    schema = "g string, feature string, value double"
+    base = spark.createDataFrame([("x", "c", 5.0)] * 20 + [("x", "e", 1.0)] * 9, schema)
+    cur = spark.createDataFrame([("x", "c", 5.0)] * 10 + [("x", "c", 9.0)] * 3 + [("x", "e", 1.0)] * 10, schema)
+    bc, cc = ops.value_counts(base.drop("g")), ops.value_counts(cur.drop("g"))
+    edges = ops.exact_edges(bc)
+    psi = {r.feature: r for r in ops.psi(bc, cc, edges).collect()}
+    # A constant feature: every edge equal, all mass in the last bin; 9.0 is out of range.
+    assert psi["c"].out_of_range == 3 and abs(psi["c"].psi) < 1e-12
+    ks = ops.with_ks_pvalue(ops.ks_statistic(bc, cc))
+    report = {r.feature: r for r in ops.drift_report(
+        ops.psi(bc, cc, edges), ks).collect()}
+    assert report["e"].reason == "not enough data" and report["e"].drift is None
+    assert report["c"].reason is None and report["c"].ks_stat == pytest.approx(3 / 13)
+
+
+def test_daily_report_matches_numpy(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/feature_rows.parquet").toPandas()
+    month = rows["snapshot_date"].astype(str).str[:7]
+    got = {(str(r.snapshot_date), r.feature): r for r in drift.daily_drift_report(spark, sf001).collect()}
+    june_days = sorted(rows.loc[month == "2026-06", "snapshot_date"].astype(str).unique())
+    assert len(got) == len(june_days) * len(FEATURES)
+    for f in FEATURES:
+        v = rows[f].astype("float64")
+        ok = v.notna() & ~np.isnan(v)
+        base = np.sort(v[ok & (month == "2026-05")].to_numpy())
+        for day in june_days[::7]:
+            cur = np.sort(v[ok & (rows["snapshot_date"].astype(str) == day)].to_numpy())
+            r = got[(day, f)]
+            assert r.n_current == len(cur)
+            if len(cur) >= 10:
+                assert r.psi == pytest.approx(np_psi(base, cur)[0], rel=1e-9, abs=1e-12)
+                assert r.ks_stat == pytest.approx(np_ks(base, cur), abs=1e-15)
