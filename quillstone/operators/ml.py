@@ -96,13 +96,24 @@ def logistic_pipeline(n_train: int, features: list[str] = FEATURES, label: str =
 def forest_pipeline(features: list[str] = FEATURES, label: str = "label", trees: int = 100,
                     seed: int = 42, max_depth: int = 30) -> Pipeline:
     """Random forest: Gini impurity, √features tried per split, trees grown to the
-    deepest depth Spark allows (30)."""
+    deepest depth Spark allows (30). Deep trees keep each row's node id cached on the
+    executors (checkpointed every 10 levels) instead of shipping the trees every pass."""
     rf = RandomForestClassifier(featuresCol="features_vec", labelCol=label, numTrees=trees,
                                 impurity="gini", featureSubsetStrategy="sqrt",
-                                maxDepth=max_depth, seed=seed, minInstancesPerNode=1)
+                                maxDepth=max_depth, seed=seed, minInstancesPerNode=1,
+                                cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512)
     return Pipeline(stages=[_prepare_stage(features), _assembler(features), rf])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Training input spread over at least the cluster's parallelism: model fitting runs
+    one task per partition per pass, and a small table is often a single file."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def predict(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     out = model.transform(df)
     return out.select(*keep, F.col("prediction").cast("int").alias("prediction"))

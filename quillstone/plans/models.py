@@ -51,7 +51,8 @@ def split_train_test(spark: SparkSession, data_dir: str, test_size: float = 0.2,
 
 
 def _fit(pipeline_for, train: DataFrame):
-    train = train.persist()
+    """Fit on the training rows, spread over the cluster and cached for the passes."""
+    train = ml.spread(train).persist()
     try:
         return pipeline_for(train.count()).fit(train)
     finally:
@@ -65,7 +66,7 @@ def _train(spark: SparkSession, data_dir: str, kind: str, lake: Lakehouse,
     if kind == "logistic":
         model = _fit(lambda n: ml.logistic_pipeline(n), train)
     else:
-        model = ml.forest_pipeline(seed=seed).fit(train)
+        model = _fit(lambda n: ml.forest_pipeline(seed=seed), train)
     return model, train, test
 
 
@@ -189,8 +190,8 @@ def retrain_on_drift(spark: SparkSession, data_dir: str, min_accuracy: float = M
     signal = volume_signal(spark, data_dir)
     if signal != "DRIFT":
         return spark.createDataFrame([(signal, "SKIPPED", None, None, None)], schema)
-    data = ml.split(prepare_training_set(spark, data_dir, signal, lake), test_size=test_size,
-                    seed=seed).persist()
+    data = ml.spread(ml.split(prepare_training_set(spark, data_dir, signal, lake),
+                              test_size=test_size, seed=seed)).persist()
     try:
         train, test = data.filter(~F.col("is_test")), data.filter(F.col("is_test"))
         n_train, n_test = train.count(), test.count()
