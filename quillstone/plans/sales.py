@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from quillstone.operators import cleaning, marts
 from quillstone.operators.profile import (quality_profile, table_counts,
                                           validity_counts)
-from quillstone.operators.upsert import upsert
 from quillstone.plans.common import (AS_OF, LANDING_AGGREGATED_AT, LANDING_AS_OF,
                                      LANDING_BATCH_ID, LANDING_PROCESSED_AT,
                                      lakehouse, table)
+from quillstone.sources import silver as silver_table
 from quillstone.sources.landing import BRONZE_COLUMNS, ingest_lines
 from quillstone.sources.tables import Lakehouse
 
 BRONZE = ("bronze", "sales", "txn_bronze")
-SILVER = ("silver", "sales", "silver_sales")
+SILVER = silver_table.SILVER
 
 
 def gold(name: str) -> tuple[str, str, str]:
@@ -44,8 +44,7 @@ def bronze_table(spark: SparkSession, data_dir: str, lake: Lakehouse | None = No
 def write_silver(lake: Lakehouse, source: DataFrame, full_refresh: bool = False) -> DataFrame:
     """Upsert cleaned rows into silver (a missing table counts as empty), or replace it
     when ``source`` was rebuilt from the whole of bronze."""
-    target = None if full_refresh else lake.read_or_none(*SILVER)
-    return lake.replace(upsert(target, source, ["transaction_id"]), *SILVER)
+    return silver_table.replace(lake, source) if full_refresh else silver_table.merge(lake, source)
 
 
 def write_marts(lake: Lakehouse, silver: DataFrame, as_of) -> dict[str, DataFrame]:
@@ -182,9 +181,8 @@ def replay_bronze_runs_into_silver(spark: SparkSession, data_dir: str,
     keyed = bronze.withColumn("_null_run", per_run_null)
     processed = F.col("_ingestion_timestamp") + F.make_dt_interval(
         mins=F.lit(int(delay.total_seconds() // 60)))
-    silver = cleaning.clean_sales(keyed, processed, dedup_keys=["transaction_id", "_null_run"])
-    lake = lakehouse(spark)
-    return lake.replace(silver, *SILVER)
+    rebuilt = cleaning.clean_sales(keyed, processed, dedup_keys=["transaction_id", "_null_run"])
+    return silver_table.replace(lakehouse(spark), rebuilt)
 
 
 def run_sales_flow(spark: SparkSession, data_dir: str, batch_id: str = LANDING_BATCH_ID,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quillstone.plans import drift, models, sales
 from quillstone.plans.common import (AS_OF, LANDING_AS_OF, LANDING_PROCESSED_AT, lakehouse,
                                      table)
+from quillstone.sources import silver as silver_table
 from quillstone.sources.tables import Lakehouse
 from quillstone.streaming import landing, scoring, volume
 
@@ -30,12 +31,12 @@ def ingest_landing_stream(spark: SparkSession, data_dir: str, landing_dir: str,
     """Silver starts as the daily build over bronze (when the lakehouse has none yet);
     then every landing file not yet taken is streamed in. Returns silver afterwards."""
     lake = lake or lakehouse(spark)
-    if not lake.exists(*sales.SILVER):
+    if not silver_table.exists(lake):
         sales.build_silver_sales(spark, data_dir, silver_as_of, lake)
     landing.ingest_stream(spark, landing_dir, lake, _checkpoint(lake, "landing", checkpoint),
                           run_id or f"landing-{ingested_at:%Y%m%d}", ingested_at, processed_at,
                           files_per_batch)
-    return lake.read(*sales.SILVER)
+    return silver_table.read(lake)
 
 
 def volume_monitor_stream(spark: SparkSession, data_dir: str, snapshot_dir: str,

@@ -10,10 +10,15 @@ Two table kinds are needed:
   replaces only the partitions of the batch being written (dynamic partition overwrite),
   so re-sending a batch leaves the table as after the first append. New columns widen the
   schema; readers merge schemas.
-* **Versioned tables** (silver, marts, quality history) are replaced as a whole or
-  upserted. Parquet cannot overwrite a folder that the same job is reading, so each
-  write goes to a new ``v=<n>`` folder and readers take the highest version that has
-  committed (holds ``_SUCCESS``). This assumes one writer per table.
+* **Versioned tables** (marts, quality history) are replaced as a whole. Parquet
+  cannot overwrite a folder that the same job is reading, so each write goes to a new
+  ``v=<n>`` folder and readers take the highest version that has committed (holds
+  ``_SUCCESS``). This assumes one writer per table.
+* **Merge tables** (silver) are upserted by key. Each row sits in a partition chosen
+  when its key was first written (for silver, the month of the sale) and keeps it when the
+  row is later replaced, so a key never moves and a partition never empties. An upsert
+  rewrites only the partitions its source rows fall into, with dynamic partition
+  overwrite: Spark stages the new files and swaps the touched partitions at commit.
 """
 
 from __future__ import annotations
@@ -21,13 +26,15 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillstone.sources import files
 
 _VERSION_PREFIX = "v="
+# Partition column of merge tables: where a key was first placed; it never changes.
+PLACE = "_place"
 
 
 @dataclass
@@ -85,6 +92,58 @@ class Lakehouse:
     def exists_path(self, path: str) -> bool:
         return files.exists(self.spark, path)
 
+    # ---- merge tables -----------------------------------------------------------
+    def merge_exists(self, layer: str, schema: str, name: str) -> bool:
+        return files.exists(self.spark, os.path.join(self.path(layer, schema, name), "_SUCCESS"))
+
+    def _read_placed(self, layer: str, schema: str, name: str) -> DataFrame | None:
+        if not self.merge_exists(layer, schema, name):
+            return None
+        path = self.path(layer, schema, name)
+        merged = self.spark.read.parquet(path).schema
+        fields = [T.StructField(f.name, T.StringType()) if f.name == PLACE else f
+                  for f in merged.fields]
+        return self.spark.read.schema(T.StructType(fields)).parquet(path)
+
+    def read_merged(self, layer: str, schema: str, name: str) -> DataFrame | None:
+        placed = self._read_placed(layer, schema, name)
+        return None if placed is None else placed.drop(PLACE)
+
+    def replace_merged(self, df: DataFrame, layer: str, schema: str, name: str,
+                       place_by: Column) -> DataFrame:
+        """Rewrite a merge table completely from ``df`` (a full rebuild)."""
+        (df.withColumn(PLACE, place_by).write.mode("overwrite").partitionBy(PLACE)
+           .parquet(self.path(layer, schema, name)))
+        return self.read_merged(layer, schema, name)
+
+    def merge(self, source: DataFrame, layer: str, schema: str, name: str, keys: list[str],
+              place_by: Column) -> DataFrame:
+        """Upsert ``source`` (one row per non-NULL key) into a merge table: a matched row
+        is replaced whole, a new key inserted, every other row kept; a NULL key matches
+        nothing. Only the partitions receiving source rows are rewritten."""
+        target = self._read_placed(layer, schema, name)
+        if target is None:
+            return self.replace_merged(source, layer, schema, name, place_by)
+        touched = source.select(*keys).dropna().distinct()
+        # A key already in the table keeps its partition, even the NULL partition.
+        placed = target.join(touched, keys, "left_semi").select(
+            *keys, PLACE, F.lit(True).alias("_found"))
+        src = (source.join(placed, keys, "left")
+                     .withColumn(PLACE, F.when(F.col("_found"), F.col(PLACE)).otherwise(place_by))
+                     .drop("_found"))
+        # One value per partition (months of sales): small by construction, so the list
+        # is read to the driver and pushed into the scan as a partition filter.
+        parts = [r[PLACE] for r in src.select(PLACE).distinct().collect()]
+        keep = F.col(PLACE).isin([p for p in parts if p is not None])
+        if None in parts:
+            keep = keep | F.col(PLACE).isNull()
+        old = target.filter(keep)
+        kept = old.join(touched, keys, "left_anti")
+        out = kept.unionByName(src.select(*old.columns), allowMissingColumns=True)
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PLACE).parquet(self.path(layer, schema, name)))
+        return self.read_merged(layer, schema, name)
+
     # ---- append tables ----------------------------------------------------------
     def append_path(self, layer: str, schema: str, name: str) -> str:
         return self.path(layer, schema, name)

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstone.operators import cleaning
-from quillstone.operators.upsert import upsert
+from quillstone.sources import silver as silver_table
 from quillstone.sources.landing import JSON_OPTIONS, LANDING_SCHEMA, with_lineage
 from quillstone.sources.tables import Lakehouse
 
 BRONZE = ("bronze", "sales", "txn_bronze")
-SILVER = ("silver", "sales", "silver_sales")
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 8) -> DataFrame:
@@ -59,8 +58,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, lake: Lakehouse, checkp
         candidates = ours.join(touched.filter(F.col("transaction_id").isNotNull()),
                                "transaction_id", "left_semi") \
             .unionByName(this.filter(F.col("transaction_id").isNull()))
-        source = cleaning.clean_sales(candidates, processed_at)
-        lake.replace(upsert(lake.read_or_none(*SILVER), source, ["transaction_id"]), *SILVER)
+        silver_table.merge(lake, cleaning.clean_sales(candidates, processed_at))
 
     query = (landing_stream(spark, landing_dir, files_per_batch).writeStream
              .foreachBatch(merge_batch)

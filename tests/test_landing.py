@@ -126,3 +126,23 @@ def test_sales_flow_rerun_changes_nothing(spark, sf0001):
     first = {r.table_name: r.row_count for r in sales.run_sales_flow(spark, sf0001, lake=lake).collect()}
     second = {r.table_name: r.row_count for r in sales.run_sales_flow(spark, sf0001, lake=lake).collect()}
     assert first == second
+
+
+def test_merge_table_keeps_keys_in_place(spark):
+    from pyspark.sql import functions as F
+    from quillstone.sources.tables import Lakehouse
+    lake = Lakehouse(spark, lakehouse(spark).root)
+    schema = "transaction_id string, d date, v int"
+    place = F.date_format("d", "yyyy-MM")
+    first = spark.createDataFrame([("a", dt.date(2026, 1, 5), 1), ("b", None, 1),
+                                   ("c", dt.date(2026, 2, 1), 1), (None, None, 1)], schema)
+    lake.merge(first, "silver", "s", "t", ["transaction_id"], place)
+    # 'a' changes month, 'b' gets a date, 'd' is new, a NULL key is inserted again.
+    second = spark.createDataFrame([("a", dt.date(2026, 3, 1), 2), ("b", dt.date(2026, 3, 2), 2),
+                                    ("d", dt.date(2026, 3, 3), 2), (None, None, 2)], schema)
+    out = lake.merge(second, "silver", "s", "t", ["transaction_id"], place)
+    got = sorted((r.transaction_id or "", r.v) for r in out.collect())
+    assert got == [("", 1), ("", 2), ("a", 2), ("b", 2), ("c", 1), ("d", 2)]
+    again = lake.merge(second.filter("transaction_id IS NOT NULL"), "silver", "s", "t",
+                       ["transaction_id"], place)
+    assert again.count() == 6
