@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from quillstone.operators import drift
 from quillstone.plans.common import lakehouse, table
+from quillstone.session import shared_dir
 from quillstone.sources.csv_tree import read_csv, write_csv
 
 FEATURES = ["basket_value", "visits_30d", "days_since_visit", "discount_share", "tenure_months"]
@@ -35,9 +36,13 @@ class Samples:
         self.groups = groups or []
         self.base = drift.long_values(rows.filter(_between(baseline)), self.features)
         self.cur = drift.long_values(rows.filter(_between(current)), self.features, self.groups)
-        self.base_counts = drift.value_counts(self.base)
-        self.cur_counts = drift.value_counts(self.cur, self.groups)
         spark = rows.sparkSession
+        # Per-value counts feed every statistic; they are far smaller than the rows, so
+        # they are computed once and checkpointed to the shared folder instead of being
+        # re-derived from a scan of the feature table in each branch of the plan.
+        shared_dir(spark)
+        self.base_counts = drift.value_counts(self.base).checkpoint()
+        self.cur_counts = drift.value_counts(self.cur, self.groups).checkpoint()
         self.feature_names = spark.createDataFrame([(f,) for f in self.features], "feature string")
 
 

@@ -188,3 +188,26 @@ def test_daily_report_matches_numpy(spark, sf001):
             if len(cur) >= 10:
                 assert r.psi == pytest.approx(np_psi(base, cur)[0], rel=1e-9, abs=1e-12)
                 assert r.ks_stat == pytest.approx(np_ks(base, cur), abs=1e-15)
+
+
+@pytest.mark.parametrize("n,d,alpha", [(10, 0.40925, 0.05), (20, 0.29408, 0.05), (30, 0.24170, 0.05),
+                                       (10, 0.48893, 0.01), (100, 0.13403, 0.05)])
+def test_one_sample_distribution_matches_critical_values(n, d, alpha):
+    from quillstone.functions.ks import one_sample_pvalue
+    assert one_sample_pvalue(n, d) == pytest.approx(alpha, abs=2e-5)
+
+
+def test_approximate_edges_rank_error(spark, sf001, samples):
+    got = {(r.feature, r.edge_index): r.edge for r in drift.quantile_edges_approx(spark, sf001).collect()}
+    for f in FEATURES:
+        base = samples[f][0]
+        n = len(base)
+        edges = [got[(f, k)] for k in range(11)]
+        assert edges == sorted(edges)
+        assert edges[0] == base[0] and edges[10] == base[-1]
+        for k, e in enumerate(edges):
+            lo = np.searchsorted(base, e, side="left") + 1   # 1-based ranks holding e
+            hi = np.searchsorted(base, e, side="right")
+            target = max(1.0, k / 10 * n)
+            best = min(abs(r - target) for r in (lo, hi, min(max(target, lo), hi)))
+            assert best <= 0.001 * n + 1, (f, k)
