@@ -211,3 +211,14 @@ def test_approximate_edges_rank_error(spark, sf001, samples):
             target = max(1.0, k / 10 * n)
             best = min(abs(r - target) for r in (lo, hi, min(max(target, lo), hi)))
             assert best <= 0.001 * n + 1, (f, k)
+
+
+def test_range_index_is_binary_search(spark):
+    from pyspark.sql import functions as F
+    from quillstone.operators.drift import range_index
+    cuts = [0.5, 1.0, 1.0, 2.5, 7.0]
+    values = [-1.0, 0.5, 0.6, 1.0, 1.1, 2.5, 6.9, 7.0, 8.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(range_index(F.array(*[F.lit(c) for c in cuts]), F.col("v"),
+                                                len(cuts))).collect()]
+    assert got == [int(np.searchsorted(cuts, v, side="left")) for v in values]
