@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstone.operators import cleaning, marts, results
-from quillstone.operators.quality import Rule, evaluate_rules, rules_from_table
+from quillstone.operators.quality import evaluate_rules, rules_from_table
 from quillstone.plans.common import AS_OF, lakehouse, table
-from quillstone.plans.sales import SILVER, gold, write_silver
+from quillstone.plans.sales import gold, write_silver
 from quillstone.sources.tables import Lakehouse
 
 RESULTS = ("quality", "dq", "dq_results")
@@ -139,5 +139,3 @@ def quality_check_flow(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     return counts.withColumn("gate_passed",
                              results.gate_decision(counts, fail_on_error, fail_on_warning))
 
-
-__all__ = ["Rule", "SILVER"]

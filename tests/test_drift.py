@@ -115,7 +115,6 @@ def test_known_pvalue():
 
 
 def test_identical_samples_do_not_drift(spark, sf001):
-    from pyspark.sql import functions as F
     from quillstone.operators import drift as ops
     rows = spark.read.parquet(f"{sf001}/feature_rows.parquet")
     long = ops.long_values(rows, FEATURES)
@@ -125,7 +124,6 @@ def test_identical_samples_do_not_drift(spark, sf001):
     ks = {r.feature: r.ks_stat for r in ops.ks_statistic(counts, counts).collect()}
     assert all(abs(v) < 1e-12 for v in psi.values())
     assert all(v == 0 for v in ks.values())
-    assert F is not None
 
 
 def test_drift_report_flags(spark, sf001):
