@@ -27,7 +27,7 @@ def ingest_landing_stream(spark: SparkSession, data_dir: str, landing_dir: str,
                           silver_as_of: dt.datetime = AS_OF,
                           ingested_at: dt.datetime = LANDING_AS_OF,
                           processed_at: dt.datetime = LANDING_PROCESSED_AT,
-                          files_per_batch: int = 8, run_id: str | None = None) -> DataFrame:
+                          files_per_batch: int = 64, run_id: str | None = None) -> DataFrame:
     """Silver starts as the daily build over bronze (when the lakehouse has none yet);
     then every landing file not yet taken is streamed in. Returns silver afterwards."""
     lake = lake or lakehouse(spark)
@@ -41,7 +41,7 @@ def ingest_landing_stream(spark: SparkSession, data_dir: str, landing_dir: str,
 
 def volume_monitor_stream(spark: SparkSession, data_dir: str, snapshot_dir: str,
                           lake: Lakehouse | None = None, checkpoint: str | None = None,
-                          threshold: float = 0.15, files_per_batch: int = 4) -> DataFrame:
+                          threshold: float = 0.15, files_per_batch: int = 16) -> DataFrame:
     """Judge each current-month snapshot arriving in ``snapshot_dir`` (Parquet files of
     feature rows) against the baseline month's mean daily volume."""
     lake = lake or lakehouse(spark)
@@ -59,7 +59,7 @@ def volume_monitor_stream(spark: SparkSession, data_dir: str, snapshot_dir: str,
 
 def score_request_stream(spark: SparkSession, data_dir: str, requests_dir: str,
                          lake: Lakehouse | None = None, checkpoint: str | None = None,
-                         files_per_batch: int = 4, run_id: str | None = None) -> DataFrame:
+                         files_per_batch: int = 16, run_id: str | None = None) -> DataFrame:
     """Score requests arriving in ``requests_dir`` (Parquet files) with the saved
     logistic model; returns every scored request so far."""
     lake = lake or lakehouse(spark)

@@ -83,7 +83,8 @@ class Lakehouse:
         path = self.path(layer, schema, name)
         versions = self._versions(path)
         target = os.path.join(path, f"{_VERSION_PREFIX}{(versions[-1] + 1 if versions else 1):08d}")
-        writer = df.write.mode("overwrite")
+        writer = (df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")) \
+            .write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
@@ -112,8 +113,8 @@ class Lakehouse:
     def replace_merged(self, df: DataFrame, layer: str, schema: str, name: str,
                        place_by: Column) -> DataFrame:
         """Rewrite a merge table completely from ``df`` (a full rebuild)."""
-        (df.withColumn(PLACE, place_by).write.mode("overwrite").partitionBy(PLACE)
-           .parquet(self.path(layer, schema, name)))
+        placed = df.withColumn(PLACE, place_by).hint("rebalance", PLACE)
+        placed.write.mode("overwrite").partitionBy(PLACE).parquet(self.path(layer, schema, name))
         return self.read_merged(layer, schema, name)
 
     def merge(self, source: DataFrame, layer: str, schema: str, name: str, keys: list[str],
@@ -140,7 +141,11 @@ class Lakehouse:
         old = target.filter(keep)
         kept = old.join(touched, keys, "left_anti")
         out = kept.unionByName(src.select(*old.columns), allowMissingColumns=True)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rebalance by partition: adaptive execution sizes the files of each rewritten
+        # partition (splitting large ones), instead of every task writing a small file
+        # into every partition.
+        (out.hint("rebalance", PLACE).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PLACE).parquet(self.path(layer, schema, name)))
         return self.read_merged(layer, schema, name)
 
@@ -151,7 +156,7 @@ class Lakehouse:
     def append(self, df: DataFrame, layer: str, schema: str, name: str, batch_col: str) -> None:
         """Append ``df`` partitioned by ``batch_col``; a batch written again replaces its
         earlier copy instead of adding a second one."""
-        (df.write.mode("overwrite")
+        (df.hint("rebalance").write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(batch_col)
            .parquet(self.append_path(layer, schema, name)))

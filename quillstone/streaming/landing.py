@@ -22,7 +22,7 @@ from quillstone.sources.tables import Lakehouse
 BRONZE = ("bronze", "sales", "txn_bronze")
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 8) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 64) -> DataFrame:
     """The landing folder (searched recursively) as a stream of parsed JSON lines."""
     reader = (spark.readStream.schema(LANDING_SCHEMA).options(**JSON_OPTIONS)
               .option("recursiveFileLookup", "true")
@@ -40,7 +40,7 @@ def relative_source(path_col: str, landing_dir: str) -> F.Column:
 
 def ingest_stream(spark: SparkSession, landing_dir: str, lake: Lakehouse, checkpoint: str,
                   run_id: str, ingested_at: dt.datetime, processed_at: dt.datetime,
-                  files_per_batch: int = 8):
+                  files_per_batch: int = 64):
     """Start the stream and run it until every file present has been taken
     (``availableNow``). Returns the finished query."""
     prefix = f"{run_id}-"

@@ -146,3 +146,14 @@ def test_merge_table_keeps_keys_in_place(spark):
     again = lake.merge(second.filter("transaction_id IS NOT NULL"), "silver", "s", "t",
                        ["transaction_id"], place)
     assert again.count() == 6
+
+
+def test_append_widens_schema(spark):
+    from pyspark.sql import functions as F
+    lake = lakehouse(spark)
+    base = spark.createDataFrame([("t1", "b1")], "transaction_id string, _batch_id string")
+    lake.append(base, "bronze", "sales", "wide", "_batch_id")
+    wider = base.withColumn("_batch_id", F.lit("b2")).withColumn("channel", F.lit("web"))
+    lake.append(wider, "bronze", "sales", "wide", "_batch_id")
+    got = {r._batch_id: r.channel for r in lake.read_appended("bronze", "sales", "wide", "_batch_id").collect()}
+    assert got == {"b1": None, "b2": "web"}
