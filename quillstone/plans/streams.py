@@ -42,7 +42,7 @@ def ingest_landing_stream(spark: SparkSession, data_dir: str, landing_dir: str,
 def volume_monitor_stream(spark: SparkSession, data_dir: str, snapshot_dir: str,
                           lake: Lakehouse | None = None, checkpoint: str | None = None,
                           threshold: float = 0.15, files_per_batch: int = 16) -> DataFrame:
-    """Judge each current-month snapshot arriving in ``snapshot_dir`` (Parquet files of
+    """Assess each current-month snapshot arriving in ``snapshot_dir`` (Parquet files of
     feature rows) against the baseline month's mean daily volume."""
     lake = lake or lakehouse(spark)
     rows = table(spark, data_dir, "feature_rows")

@@ -2,7 +2,7 @@
 
 Rows are counted per snapshot date in Spark's checkpointed streaming state; every
 micro-batch emits the updated totals, and the sink rewrites those dates' verdicts in a
-table keyed by date. A snapshot is therefore always judged on all rows seen for it, a
+table keyed by date. A snapshot is therefore always assessed on all rows seen for it, a
 replayed batch rewrites the same rows, and a restart resumes from the saved state."""
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def monitor_volume(spark: SparkSession, stream: DataFrame, baseline_daily: float
     counts = (stream.groupBy(F.col(date_col).alias("snapshot_date"))
               .agg(F.count(F.lit(1)).alias("n_rows")))
 
-    def judge(batch: DataFrame, epoch: int) -> None:
+    def assess(batch: DataFrame, epoch: int) -> None:
         b = F.lit(float(baseline_daily))
         fresh = batch.select("snapshot_date", F.col("n_rows").cast("bigint"),
                              *volume_drift(b, F.col("n_rows").cast("double"), threshold))
@@ -35,7 +35,7 @@ def monitor_volume(spark: SparkSession, stream: DataFrame, baseline_daily: float
         lake.replace(kept, *SIGNALS)
 
     query = (counts.writeStream.outputMode("update")
-             .foreachBatch(judge)
+             .foreachBatch(assess)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
