@@ -147,9 +147,10 @@ def exact_edges(base_counts: DataFrame, buckets: int = BUCKETS) -> DataFrame:
                                 F.struct(F.lit("lo").alias("end"), F.col("_lo").alias("rank")),
                                 F.struct(F.lit("hi").alias("end"), F.col("_hi").alias("rank")))).alias("w"))
     wanted = wanted.select("feature", "edge_index", "_t", "w.end", "w.rank").alias("w")
-    # Each target rank falls inside exactly one distinct value's rank interval.
+    # Each target rank falls inside exactly one distinct value's rank interval. The
+    # targets are two ranks per edge per feature, so they are broadcast to the counts.
     c = cum.select("feature", "value", "_lo_rank", "cum_n").alias("c")
-    hit = wanted.join(c, (F.col("w.feature") == F.col("c.feature"))
+    hit = F.broadcast(wanted).join(c, (F.col("w.feature") == F.col("c.feature"))
                       & (F.col("w.rank") >= F.col("c._lo_rank")) & (F.col("w.rank") < F.col("c.cum_n")))
     hit = hit.select(F.col("w.feature").alias("feature"), "edge_index", "_t", "end", F.col("c.value"))
     edges = hit.groupBy("feature", "edge_index").agg(
