@@ -10,6 +10,7 @@ tie-break as the batch build and does not depend on how files fall into micro-ba
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,38 @@ def relative_source(path_col: str, landing_dir: str) -> F.Column:
     return F.regexp_replace(F.col(path_col), pattern, "")
 
 
+def merge_landing_batch(lake: Lakehouse, batch: DataFrame, batch_id: str, prefix: str,
+                        landing_dir: str, ingested_at: dt.datetime,
+                        processed_at: dt.datetime) -> None:
+    """One micro-batch: append to bronze, re-decide the touched transactions, merge into
+    silver. Running it again with the same ``batch_id`` changes nothing."""
+    rows = with_lineage(batch.withColumn("_src", relative_source("_path", landing_dir)),
+                        batch_id, ingested_at, source_col="_src")
+    lake.append(rows, *BRONZE, batch_col="_batch_id")
+    landed = lake.read_appended(*BRONZE, batch_col="_batch_id")
+    this = landed.filter(F.col("_batch_id") == batch_id)
+    ours = landed.filter(F.col("_batch_id").startswith(prefix))
+    touched = cleaning.drop_corrupt(this).select("transaction_id").distinct()
+    # Non-NULL ids: re-decide against every row of this run; NULL ids: this batch only.
+    candidates = ours.join(touched.filter(F.col("transaction_id").isNotNull()),
+                           "transaction_id", "left_semi") \
+        .unionByName(this.filter(F.col("transaction_id").isNull()))
+    source = cleaning.clean_sales(candidates, processed_at)
+    existing = silver_table.read_or_none(lake)
+    if existing is not None:
+        # A NULL id never matches, so a replayed batch would insert its NULL-id row again;
+        # skip a NULL-id row that silver already holds with the same values.
+        same = [c for c in source.columns if c != "_processed_timestamp"]
+        held = existing.filter(F.col("transaction_id").isNull()).select(*same).alias("h")
+        new = source.alias("s")
+        cond = reduce(lambda a, b: a & b,
+                      [F.col(f"s.{c}").eqNullSafe(F.col(f"h.{c}")) for c in same])
+        fresh_nulls = new.filter(F.col("s.transaction_id").isNull()).join(held, cond, "left_anti")
+        source = source.filter(F.col("transaction_id").isNotNull()).unionByName(
+            fresh_nulls.select(*source.columns))
+    silver_table.merge(lake, source)
+
+
 def ingest_stream(spark: SparkSession, landing_dir: str, lake: Lakehouse, checkpoint: str,
                   run_id: str, ingested_at: dt.datetime, processed_at: dt.datetime,
                   files_per_batch: int = 64):
@@ -46,19 +79,8 @@ def ingest_stream(spark: SparkSession, landing_dir: str, lake: Lakehouse, checkp
     prefix = f"{run_id}-"
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"{prefix}{epoch:06d}"
-        rows = with_lineage(batch.withColumn("_src", relative_source("_path", landing_dir)),
-                            batch_id, ingested_at, source_col="_src")
-        lake.append(rows, *BRONZE, batch_col="_batch_id")
-        landed = lake.read_appended(*BRONZE, batch_col="_batch_id")
-        this = landed.filter(F.col("_batch_id") == batch_id)
-        ours = landed.filter(F.col("_batch_id").startswith(prefix))
-        touched = cleaning.drop_corrupt(this).select("transaction_id").distinct()
-        # Non-NULL ids: re-decide against every row of this run; NULL ids: this batch only.
-        candidates = ours.join(touched.filter(F.col("transaction_id").isNotNull()),
-                               "transaction_id", "left_semi") \
-            .unionByName(this.filter(F.col("transaction_id").isNull()))
-        silver_table.merge(lake, cleaning.clean_sales(candidates, processed_at))
+        merge_landing_batch(lake, batch, f"{prefix}{epoch:06d}", prefix, landing_dir,
+                            ingested_at, processed_at)
 
     query = (landing_stream(spark, landing_dir, files_per_batch).writeStream
              .foreachBatch(merge_batch)

@@ -157,3 +157,25 @@ def test_append_widens_schema(spark):
     lake.append(wider, "bronze", "sales", "wide", "_batch_id")
     got = {r._batch_id: r.channel for r in lake.read_appended("bronze", "sales", "wide", "_batch_id").collect()}
     assert got == {"b1": None, "b2": "web"}
+
+
+def test_replayed_stream_batch_changes_nothing(spark):
+    from quillstone.sources import silver as silver_table
+    from quillstone.sources.landing import parse_lines
+    from quillstone.streaming.landing import merge_landing_batch
+    lake = lakehouse(spark)
+    # Landing lines made up for the test: a sale, a NULL id and a broken line.
+    lines = spark.createDataFrame([
+        ('{"transaction_id": "TXN1", "customer_id": "cust0001", "quantity": 2, "unit_price": 1.5, '
+         '"transaction_date": "2026-07-01T10:00:00Z"}', "/land/a.json"),
+        ('{"transaction_id": null, "customer_id": "CUST0002", "quantity": 1, "unit_price": 3.0, '
+         '"transaction_date": "2026-07-01T11:00:00Z"}', "/land/a.json"),
+        ('{"transaction_id": "TXN2", "cust', "/land/a.json"),
+    ], "line string, _path string")
+    batch = parse_lines(lines)
+    when = dt.datetime(2026, 7, 3, 6, tzinfo=dt.timezone.utc)
+    for _ in range(2):
+        merge_landing_batch(lake, batch, "run-000000", "run-", "/land", when,
+                            when + dt.timedelta(minutes=30))
+    rows = silver_table.read(lake).collect()
+    assert sorted(r.transaction_id or "" for r in rows) == ["", "TXN1"]
