@@ -8,12 +8,12 @@ import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from quillstone.llm.common import documents
 
@@ -69,37 +69,36 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
 
 
 class Codec:
-    """Encodes and decodes with one sentencepiece model; remembers pieces it has met."""
+    """Encodes and decodes with one sentencepiece model; remembers pieces it has met.
 
-    def __init__(self, model: bytes, remembered: int = 200_000):
+    Ids travel as the bytes of 32-bit numbers, so long texts stay small in memory.
+    """
+
+    def __init__(self, model: bytes, remembered: int = 100_000):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size() - 1)]
         self.whole = {p: i for i, p in enumerate(pieces)}
         self.bytes_of = [bytes(ord(c) - FIRST for c in p) for p in pieces]
         self.split = regex.compile(SPLIT).findall
         self.remembered = remembered
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def encode_piece(self, piece: str) -> bytes:
         mapped = piece.encode("utf-8", "replace").decode("latin-1").translate(TO_CHARS)
         token = self.whole.get(mapped)
-        ids = [token] if token is not None else self.processor.encode(mapped)
-        if len(piece) <= 64:
+        ids = np.array([token] if token is not None else self.processor.encode(mapped), np.int32).tobytes()
+        if len(piece) <= 32:
             if len(self.known) >= self.remembered:
                 self.known.clear()
             self.known[piece] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        known, extend = self.known, ids.extend
-        for piece in self.split(text):
-            found = known.get(piece)
-            extend(self.encode_piece(piece) if found is None else found)
-        return ids
+    def encode(self, text: str) -> bytes:
+        known, encode_piece = self.known.get, self.encode_piece
+        return b"".join([known(piece) or encode_piece(piece) for piece in self.split(text)])
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -109,22 +108,22 @@ def _codec(model: bytes) -> Codec:
 
 def encoder(model: bytes):
     """Column function: text to token ids. A null text gives no ids, like an empty one."""
-    @pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model)
         for batch in texts:
-            yield pd.Series([codec.encode(t or "") for t in batch], dtype=object)
-    return encode
+            ids = [codec.encode(t.as_py() or "") for t in batch]
+            borders = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(borders), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+    return F.arrow_udf(encode, "array<int>")
 
 
 def decoder(model: bytes):
     """Column function: token ids to the bytes they stand for; null gives empty bytes."""
-    @pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model)
         for batch in batches:
-            yield pd.Series([codec.decode([] if ids is None else ids.tolist()) for ids in batch], dtype=object)
-    return decode
+            yield pa.array([codec.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in batch], pa.binary())
+    return F.arrow_udf(decode, "binary")
 
 
 def load_model(folder: str | None = None, vocabulary: str = VOCABULARY) -> bytes:
