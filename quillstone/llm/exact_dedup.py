@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from quillstone.llm.common import documents, stored
 
+#: Bytes of a text that the sort looks at first. The driver samples no more of any text.
+HEAD_BYTES = 64
+
 
 def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the runs of equal neighbours in one sorted stretch.
@@ -40,8 +43,9 @@ def group_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: s
                       keep: str = "smallest") -> DataFrame:
     """One row per document: id, keep_id, group_size, kept, text_sha256.
 
-    Sampled splitters range-partition the texts' bytes, an external sort puts equal texts
-    side by side, and neighbours are compared in full. Ids are part of the sort key, so a
+    Sampled splitters range-partition the texts by their first bytes and, where these agree,
+    by digest; an external sort in the same order puts equal texts side by side, and
+    neighbours are compared in full. Ids are part of the sort key, so a
     text that fills a large part of the corpus spreads over many tasks; runs that touch the
     border of a sorted stretch are put together by the digest of their text. ``keep`` says
     whether the smallest or the largest id of a group stays.
@@ -54,8 +58,10 @@ def group_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: s
     content = F.coalesce(docs[f"`{text_column}`"], F.lit("")).cast("binary")
     rows = docs.select(docs[f"`{id_column}`"].alias("id"), content.alias("content"))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = (rows.repartitionByRange(parts, "content", "id").sortWithinPartitions("content", "id")
-              .select("id", "content", F.unhex(F.sha2("content", 256)).alias("digest")))
+    key = ["head", "digest", "id"]
+    placed = (rows.withColumns({"head": F.substring("content", 1, HEAD_BYTES),
+                                "digest": F.unhex(F.sha2("content", 256))})
+              .repartitionByRange(parts, *key).sortWithinPartitions(*key).select("id", "content", "digest"))
     kind = placed.schema["id"].dataType.simpleString()
     marked = stored(placed.mapInArrow(_mark_runs, f"id {kind}, digest binary, stretch int, run long"),
                     "equal-texts")
