@@ -15,9 +15,10 @@ from quillstone.llm.common import documents, stored
 from quillstone.llm.components import connected_components
 from quillstone.llm.shingles import shingle_sets
 
+#: The first BANDS * ROWS samples form the bands; all of them go into the sketch.
 BANDS, ROWS = 32, 4
-SAMPLES = BANDS * ROWS
-SKETCH_WORDS = 4
+SAMPLES = 512
+SKETCH_WORDS = 32
 #: Links need 100 * intersection >= PERCENT * union.
 PERCENT = 75
 _FACTORS = np.random.default_rng(3).integers(0, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -25,15 +26,14 @@ _SHIFTS = np.random.default_rng(4).integers(0, 1 << 32, SAMPLES, dtype=np.uint32
 
 
 def most_odd_bits(percent: int = PERCENT) -> int:
-    """XOR population count that sketches of linked sets stay under, by six deviations.
+    """XOR population count that sketches of linked sets stay under, by four deviations.
 
     Of the samples of two sets of similarity J about (1 - J) differ, and each difference
     flips two of the sketch's bits; a bit ends odd with probability (1 - exp(-2 flips / bits)) / 2.
     """
     share, bits = 1 - percent / 100, 64 * SKETCH_WORDS
-    differing = SAMPLES * share + 6 * math.sqrt(SAMPLES * share * (1 - share))
-    odd = bits / 2 * (1 - math.exp(-4 * differing / bits))
-    return min(bits, math.ceil(odd + 6 * math.sqrt(bits) / 4))
+    differing = SAMPLES * share + 4 * math.sqrt(SAMPLES * share * (1 - share))
+    return math.ceil(bits / 2 * (1 - math.exp(-4 * differing / bits)) + 2 * differing / math.sqrt(bits))
 
 
 def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
@@ -48,11 +48,11 @@ def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
     """(set, word): bitmaps in which each sample flips the bit that its value picks."""
+    bits = 64 * SKETCH_WORDS
     mixed = (samples ^ np.arange(1, SAMPLES + 1, dtype=np.uint32) * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B)
-    bit = mixed >> np.uint32(32 - int(math.log2(64 * SKETCH_WORDS)))
-    flips = np.uint64(1) << (bit & np.uint32(63)).astype(np.uint64)
-    return np.stack([np.bitwise_xor.reduce(np.where(bit >> np.uint32(6) == w, flips, np.uint64(0)), axis=1)
-                     for w in range(SKETCH_WORDS)], axis=1)
+    picked = (mixed >> np.uint32(32 - int(math.log2(bits)))) + np.arange(len(samples))[:, None] * bits
+    odd = np.bincount(picked.ravel(), minlength=len(samples) * bits).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(len(samples), SKETCH_WORDS)
 
 
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -63,12 +63,12 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for at in range(0, len(full), 256):
             part = full[at:at + 256]
             samples = min_hashes([sets[i] for i in part])
-            keys = samples.reshape(len(part), BANDS, ROWS).astype(np.uint64)
+            keys = samples[:, :BANDS * ROWS].reshape(len(part), BANDS, ROWS).astype(np.uint64)
             band = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :]
             for r in range(ROWS):
                 band = (band ^ keys[:, :, r]) * np.uint64(0x9E3779B97F4A7C15)
                 band ^= band >> np.uint64(29)
-            for i, b, o in zip(part, band.view(np.int64), odd_sketches(samples).view(np.int64), strict=True):
+            for i, b, o in zip(part, band.view(np.int64), odd_sketches(samples), strict=True):
                 bands[i], sketch[i] = b, o
         yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(s) for s in sets],
                             "content": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
@@ -115,9 +115,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Documents with equal sets are put together first. MinHash samples of the rest form
     bands; documents that agree in a band are candidates. In each band's group all are
     compared with its smallest id; groups that are then still in several components compare
-    the members outside the largest one with all others, so that no group is ever paired
-    out in full and yet none of its links is missed. Before a pair's full sets are compared,
-    the parity bitmaps of its samples must be close. Rows with a null id take no part in the
+    the members outside the largest one with all others, once in the first band that a pair
+    shares. No group is paired out in full, and yet none of its links is missed. Before a
+    pair's full sets are compared, the parity bitmaps of its samples must be close. Rows with a null id take no part in the
     comparison and come back with themselves as null component, kept. Repeated ids count as
     one document each time they occur.
     """
@@ -135,7 +135,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = posted.groupBy("band").agg(F.min("id").alias("lead"), F.count("*").alias("n")).filter("n > 1")
     shared = stored(shared, "shared-bands")
     members = stored(posted.join(shared.select("band", "lead"), "band"), "band-members")
-    sketches = stored(distinct.select("id", "sketch").join(members.select("id").distinct(), "id", "left_semi"), "sketches")
+    sketches = stored(distinct.select("id", "sketch", "bands").join(members.select("id").distinct(), "id", "left_semi"), "sketches")
 
     def close(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) whose sketches are near enough for their sets to be linked."""
@@ -157,7 +157,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     x, y = placed.filter("part != largest").alias("x"), placed.alias("y")
     rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.part") != F.col("y.part"))
                    & ((F.col("y.part") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
-                   & (_flips("x", "y") <= most_odd_bits(percent)))
+                   & (_flips("x", "y") <= most_odd_bits(percent))
+                   & (F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0)) == F.col("x.band")))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     links = links.unionByName(confirmed(rest, known, percent))
 
