@@ -32,10 +32,12 @@ def severity_rank(col: str = "severity") -> Column:
 
 
 def order_by_severity(run: DataFrame) -> DataFrame:
-    """Number one run's rows most severe first, then by rule name (code-point order).
+    """Number one run's rows most severe first, then by rule name (code-point order) and
+    the remaining columns, so that identical rows take adjacent positions.
 
     One run holds one row per rule, so the global numbering sorts a rule set, not data."""
-    order = [severity_rank(), F.col("rule_name").asc_nulls_last()]
+    rest = [F.col(c).asc_nulls_last() for c in run.columns if c != "rule_name"]
+    order = [severity_rank(), F.col("rule_name").asc_nulls_last(), *rest]
     return run.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 

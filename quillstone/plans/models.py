@@ -4,6 +4,7 @@ accuracy, gates, saved-model scoring and retraining on volume drift."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -88,7 +89,8 @@ def train_forest(spark: SparkSession, data_dir: str, lake: Lakehouse | None = No
 def train_and_record(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None,
                      run_name: str = "forest") -> DataFrame:
     """Split, fit the forest, evaluate on held-out rows, save the model and append the
-    metrics row (model type, training size, test accuracy) to the run table."""
+    metrics row (model type, training size, test accuracy) to the run table, which keeps
+    every run. Returns this run's row."""
     lake = lake or lakehouse(spark)
     model, train, test = _train(spark, data_dir, "forest", lake)
     model.write().overwrite().save(model_path(lake, run_name))
@@ -97,10 +99,12 @@ def train_and_record(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     metrics = n_train.crossJoin(acc).select(
         F.lit("RandomForest").alias("model_type"),
         F.col("train_samples").cast("bigint"), F.col("accuracy").alias("test_accuracy"))
-    lake.append(metrics.withColumn("run_name", F.lit(run_name)), "ml", "runs", "metrics", "run_name")
-    stored = lake.read_appended("ml", "runs", "metrics", "run_name")
-    return stored.filter(F.col("run_name") == run_name).select("model_type", "train_samples",
-                                                              "test_accuracy")
+    run_id = f"{run_name}-{uuid.uuid4().hex}"
+    lake.append(metrics.withColumns({"run_name": F.lit(run_name), "run_id": F.lit(run_id)}),
+                "ml", "runs", "training_metrics", "run_id")
+    stored = lake.read_appended("ml", "runs", "training_metrics", "run_id")
+    return stored.filter(F.col("run_id") == run_id).select("model_type", "train_samples",
+                                                          "test_accuracy")
 
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

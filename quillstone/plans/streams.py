@@ -4,8 +4,8 @@ arrive; the checkpoint lives in the lakehouse unless given."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,14 +61,17 @@ def score_request_stream(spark: SparkSession, data_dir: str, requests_dir: str,
                          lake: Lakehouse | None = None, checkpoint: str | None = None,
                          files_per_batch: int = 16, run_id: str | None = None) -> DataFrame:
     """Score requests arriving in ``requests_dir`` (Parquet files) with the saved
-    logistic model; returns every scored request so far."""
+    logistic model; returns every scored request so far.
+
+    Output is keyed by the checkpoint's location and the micro-batch number. Both survive a
+    restart, so a micro-batch that is replayed after a crash replaces its own rows."""
     lake = lake or lakehouse(spark)
     model = models._saved_logistic(spark, data_dir, lake)
     schema = table(spark, data_dir, "score_requests").schema
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true").parquet(requests_dir))
-    scoring.score_stream(spark, stream, model, models.FEATURES, lake,
-                         _checkpoint(lake, "scoring", checkpoint),
-                         run_id or f"scoring-{uuid.uuid4().hex[:8]}")
+    checkpoint = _checkpoint(lake, "scoring", checkpoint)
+    scoring.score_stream(spark, stream, model, models.FEATURES, lake, checkpoint,
+                         run_id or f"scoring-{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}")
     out = lake.read_appended(*scoring.SCORED, batch_col="_batch_id")
     return out.select("request_id", F.col("n_inputs").cast("int"), "predictions", "error")

@@ -128,3 +128,21 @@ def test_gate_and_publish(spark):
     once = results.publish(hist, run1, AS_OF)
     twice = results.publish(once, run1, AS_OF)
     assert twice.count() == once.count() == 4  # t1 expired, run added once
+
+
+def test_one_bad_rule_fails_alone(spark, tables):
+    rules = [
+        Rule("good", "row_count", table_name="t", params={"min_rows": 1}),
+        Rule("text_as_time", "freshness", table_name="t", column_name="cid"),
+        Rule("bad_pattern", "regex_check", table_name="t", column_name="cid",
+             params={"pattern": "[", "match_pct": 50.0}),
+        Rule("bad_cast", "custom_sql", params={"query": "SELECT CAST('x' AS INT) AS violations"}),
+    ]
+    out = {r.rule_name: r.status for r in evaluate_rules(spark, rules, tables, AS_OF).collect()}
+    assert out == {"good": "PASSED", "text_as_time": "FAILED", "bad_pattern": "FAILED", "bad_cast": "FAILED"}
+
+
+def test_identical_results_stand_together(spark):
+    rows = [("r", "critical", m) for m in ("a", "b", "a", "b", "a")]
+    out = results.order_by_severity(spark.createDataFrame(rows, "rule_name string, severity string, message string"))
+    assert [r.message for r in out.orderBy("position").collect()] == ["a", "a", "a", "b", "b"]
