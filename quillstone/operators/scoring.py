@@ -11,35 +11,25 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-REQUEST_SCHEMA = T.StructType([
-    T.StructField("inputs", T.ArrayType(T.ArrayType(T.DoubleType()))),
-    T.StructField("_corrupt_record", T.StringType()),
-])
+from quillstone.functions.json_text import kind, with_json
 
 
 def parse_requests(requests: DataFrame, features: list[str], key: str = "request_id",
                    body: str = "body") -> DataFrame:
     """``(key, inputs, error)`` with ``inputs`` NULL exactly when ``error`` is set."""
-    parsed = F.from_json(F.col(body), REQUEST_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     width = len(features)
-    out = requests.select(key, parsed.alias("_p"), F.col(body))
-    inputs = F.col("_p.inputs")
-    # Malformed or truncated JSON lands in the corrupt-record field (even when Spark kept
-    # the fields it could read); a mistyped value inside ``inputs`` nulls the field.
-    is_object = (F.ltrim(F.col(body)).startswith("{") & F.col("_p").isNotNull()
-                 & F.col("_p._corrupt_record").isNull())
-    has_inputs = F.get_json_object(F.col(body), "$.inputs").isNotNull()
-    bad_width = F.exists(inputs, lambda r: F.size(r) != width)
-    has_null = F.exists(inputs, lambda r: F.exists(r, lambda v: v.isNull()))
-    error = (F.when(~F.coalesce(is_object, F.lit(False)), "body is not a JSON object")
-              .when(~has_inputs, "missing 'inputs'")
-              .when(inputs.isNull(), "'inputs' must be an array of arrays of numbers")
-              .when(F.exists(inputs, lambda r: r.isNull()), "'inputs' rows must be arrays")
-              .when(bad_width, f"every input row needs exactly {width} values")
-              .when(has_null, "input rows may not hold nulls"))
+    read = with_json(requests.select(key, body), body, "_request")
+    out = read.withColumn("_rows", F.try_variant_get("_request", "$.inputs", "array<array<variant>>"))
+    rows = F.col("_rows")
+    is_number = lambda v: F.coalesce(kind(v).isin("INTEGER", "NUMBER"), F.lit(False))
+    inputs = F.transform(rows, lambda r: F.transform(r, lambda v: F.try_variant_get(v, "$", "double")))
+    error = (F.when(F.col("_request").isNull(), "body is not a JSON object")
+              .when(kind(F.col("_request"), "$.inputs").isNull(), "missing 'inputs'")
+              .when(rows.isNull(), "'inputs' must be an array of arrays of numbers")
+              .when(F.exists(rows, lambda r: r.isNull()), "'inputs' rows must be arrays")
+              .when(F.exists(rows, lambda r: F.size(r) != width), f"every input row needs exactly {width} values")
+              .when(F.exists(rows, lambda r: F.exists(r, lambda v: ~is_number(v))), "input rows may hold numbers only"))
     return out.select(key, F.when(error.isNull(), inputs).alias("inputs"), error.alias("error"))
 
 

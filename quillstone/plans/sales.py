@@ -14,11 +14,14 @@ from quillstone.plans.common import (AS_OF, LANDING_AGGREGATED_AT, LANDING_AS_OF
                                      LANDING_BATCH_ID, LANDING_PROCESSED_AT,
                                      lakehouse, table)
 from quillstone.sources import silver as silver_table
-from quillstone.sources.landing import BRONZE_COLUMNS, ingest_lines
+from quillstone.sources.landing import BRONZE_COLUMNS, ingest_lines, read_landing, with_lineage
 from quillstone.sources.tables import Lakehouse
 
 BRONZE = ("bronze", "sales", "txn_bronze")
 SILVER = silver_table.SILVER
+# Reports that the end-to-end flow stores beside its tables.
+BRONZE_STATS = ("quality", "sales", "bronze_ingestion_stats")
+SILVER_PROFILE = ("quality", "sales", "silver_quality_profile")
 
 
 def gold(name: str) -> tuple[str, str, str]:
@@ -41,10 +44,12 @@ def bronze_table(spark: SparkSession, data_dir: str, lake: Lakehouse | None = No
                    .unionByName(appended, allowMissingColumns=True))
 
 
-def write_silver(lake: Lakehouse, source: DataFrame, full_refresh: bool = False) -> DataFrame:
-    """Upsert cleaned rows into silver (a missing table counts as empty), or replace it
-    when ``source`` was rebuilt from the whole of bronze."""
-    return silver_table.replace(lake, source) if full_refresh else silver_table.merge(lake, source)
+def write_silver(lake: Lakehouse, rebuilt: DataFrame) -> DataFrame:
+    """Replace silver with rows cleaned from the whole of bronze.
+
+    This equals an upsert of all transactions, except that the row without an id, which no
+    upsert can match, is replaced as well: a repeated build changes nothing."""
+    return silver_table.replace(lake, rebuilt)
 
 
 def write_marts(lake: Lakehouse, silver: DataFrame, as_of) -> dict[str, DataFrame]:
@@ -70,8 +75,7 @@ def silver_for(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
 # ---- jobs ------------------------------------------------------------------------
 def build_silver_sales(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                        lake: Lakehouse | None = None) -> DataFrame:
-    """Clean and de-duplicate bronze into silver: one row per transaction, written to the
-    silver table by upsert."""
+    """Clean and de-duplicate the whole of bronze into silver: one row per transaction."""
     return silver_for(spark, data_dir, as_of, lake)[1]
 
 
@@ -108,14 +112,17 @@ def sales_table_counts(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     return table_counts({"bronze": bronze_table(spark, data_dir, lake), "silver": silver, **written})
 
 
-def bronze_ingestion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingestion_stats(bronze: DataFrame) -> DataFrame:
     """Rows in bronze and the first and last ingestion time."""
-    bronze = table(spark, data_dir, "txn_bronze")
     return bronze.agg(F.count(F.lit(1)).alias("total_records"),
                       F.min("_ingestion_timestamp").alias("first_ingestion"),
                       F.max("_ingestion_timestamp").alias("last_ingestion"))
 
 
+def bronze_ingestion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingestion_stats(table(spark, data_dir, "txn_bronze"))
+
+
 def silver_quality_profile(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Four counts over silver; non-zero issue counts are warnings. Removes nothing."""
     _, silver = silver_for(spark, data_dir, as_of)
@@ -145,8 +152,18 @@ def ingest_landing_batch(spark: SparkSession, data_dir: str, batch_id: str = LAN
                          as_of: dt.datetime = LANDING_AS_OF, lake: Lakehouse | None = None) -> DataFrame:
     """Parse a landing batch into bronze rows and append them to bronze, idempotently
     per batch id. Returns the batch as stored."""
-    lake = lake or lakehouse(spark)
     rows = ingest_lines(table(spark, data_dir, "landing_lines"), batch_id, as_of)
+    return _append_batch(lake or lakehouse(spark), rows, batch_id)
+
+
+def ingest_landing_folder(spark: SparkSession, landing_dir: str, batch_id: str,
+                          as_of: dt.datetime, lake: Lakehouse | None = None) -> DataFrame:
+    """The same for the JSON-lines files below a landing folder."""
+    return _append_batch(lake or lakehouse(spark),
+                         with_lineage(read_landing(spark, landing_dir), batch_id, as_of), batch_id)
+
+
+def _append_batch(lake: Lakehouse, rows: DataFrame, batch_id: str) -> DataFrame:
     lake.append(rows, *BRONZE, batch_col="_batch_id")
     stored = lake.read_appended(*BRONZE, batch_col="_batch_id", columns=BRONZE_COLUMNS)
     return stored.filter(F.col("_batch_id") == batch_id).select(*BRONZE_COLUMNS)
@@ -165,7 +182,7 @@ def upsert_landing_into_silver(spark: SparkSession, data_dir: str,
     lake.append(rows, *BRONZE, batch_col="_batch_id")
     batch = lake.read_appended(*BRONZE, batch_col="_batch_id", columns=BRONZE_COLUMNS) \
         .filter(F.col("_batch_id") == batch_id)
-    return write_silver(lake, cleaning.clean_sales(batch, processed_at))
+    return silver_table.merge(lake, cleaning.clean_sales(batch, processed_at))
 
 
 def replay_bronze_runs_into_silver(spark: SparkSession, data_dir: str,
@@ -190,8 +207,9 @@ def run_sales_flow(spark: SparkSession, data_dir: str, batch_id: str = LANDING_B
                    processed_at: dt.datetime = LANDING_PROCESSED_AT,
                    aggregated_at: dt.datetime = LANDING_AGGREGATED_AT,
                    lake: Lakehouse | None = None, env: str = "prod") -> DataFrame:
-    """End to end: append the landing batch to bronze with lineage, profile and rebuild
-    silver, replace the four marts, and report each table's size.
+    """End to end: append the landing batch to bronze with lineage, rebuild silver, store
+    bronze's ingestion statistics and silver's quality profile, replace the four marts, and
+    report each table's size.
 
     Re-running with the same batch id changes no table: the append replaces the batch's
     own partition and silver and the marts are rebuilt from the same bronze."""
@@ -199,6 +217,8 @@ def run_sales_flow(spark: SparkSession, data_dir: str, batch_id: str = LANDING_B
     rows = ingest_lines(table(spark, data_dir, "landing_lines"), batch_id, as_of)
     lake.append(rows, *BRONZE, batch_col="_batch_id")
     bronze = bronze_table(spark, data_dir, lake)
-    silver = write_silver(lake, cleaning.clean_sales(bronze, processed_at), full_refresh=True)
+    silver = write_silver(lake, cleaning.clean_sales(bronze, processed_at))
+    lake.replace(ingestion_stats(bronze), *BRONZE_STATS)
+    lake.replace(quality_profile(silver, processed_at), *SILVER_PROFILE)
     written = write_marts(lake, silver, aggregated_at)
     return table_counts({"bronze": bronze, "silver": silver, **written})

@@ -2,8 +2,9 @@
 
 The nine business fields are read against a fixed schema, never inferred, so a new or
 renamed field in the files cannot change the bronze table by accident. Malformed lines do
-not fail the job: Spark's PERMISSIVE mode keeps their raw text in ``_corrupt_record``,
-nulls the fields that could not be typed and keeps those that could.
+not fail the job. A line that is not exactly one JSON object gives NULL fields; a field
+whose JSON value has another type is NULL while the others keep their values. In both
+cases ``_corrupt_record`` holds the line's text.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quillstone.functions.json_text import kind, with_json
+
 CORRUPT = "_corrupt_record"
 
 # The nine business fields of a landed sales record, in file order.
@@ -29,36 +32,47 @@ SALES_FIELDS = [
     ("discount_amount", T.DoubleType()),
 ]
 SALES_SCHEMA = T.StructType([T.StructField(n, t) for n, t in SALES_FIELDS])
-# The read schema carries the corrupt-record field; without it Spark never fills it.
-LANDING_SCHEMA = T.StructType(SALES_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+# JSON types that each column type accepts; timestamps must also begin with a full date.
+ACCEPTED = {T.StringType(): ["STRING"], T.IntegerType(): ["INTEGER"],
+            T.DoubleType(): ["INTEGER", "NUMBER"], T.TimestampType(): ["STRING"]}
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}"
 
 LINEAGE_COLUMNS = ["_ingestion_timestamp", "_source_file", "_batch_id"]
 BRONZE_COLUMNS = [n for n, _ in SALES_FIELDS] + [CORRUPT] + LINEAGE_COLUMNS
 
-# JSON options: permissive parsing, raw text of bad lines kept, single quotes allowed.
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowSingleQuotes": "true",
-}
+
+def _field(name: str, type_: T.DataType) -> Column:
+    """One field of ``_record``, NULL where its JSON value has another type."""
+    path = f"$.{name}"
+    if isinstance(type_, T.TimestampType):
+        text = F.try_variant_get("_record", path, "string")
+        value = F.when(text.rlike(ISO_DATE), text.try_cast(type_))
+    else:
+        value = F.try_variant_get("_record", path, type_.simpleString())
+    return F.when(F.col(f"_kind.{name}").isin(ACCEPTED[type_]), value).alias(name)
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse a DataFrame of JSON text lines into the landing schema, row for row.
+    """Parse a DataFrame of JSON text lines into the landing columns, row for row.
 
-    Other columns of ``lines`` are kept, so a line stays paired with its file."""
-    parsed = F.from_json(F.col(line_col), LANDING_SCHEMA, JSON_OPTIONS)
+    Other columns of ``lines`` are kept, so a line stays paired with its file. Single quotes
+    are allowed. A NULL line counts as an empty one, which is malformed."""
     keep = [c for c in lines.columns if c != line_col]
-    return lines.select(*keep, parsed.alias("_rec")).select(*keep, "_rec.*")
-
-
-def read_landing(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Read a landing folder of JSON-lines files against the fixed schema.
-
-    ``_source_file`` comes from the file metadata column, so every row names its file."""
-    reader = spark.read.schema(LANDING_SCHEMA).options(**JSON_OPTIONS).options(**options)
-    df = reader.json(path)
-    return df.select("*", F.col("_metadata.file_path").alias("_source_file"))
+    names = [n for n, _ in SALES_FIELDS]
+    records = with_json(lines.select(*keep, F.coalesce(line_col, F.lit("")).alias("_line")),
+                        "_line", "_record", single_quotes=True)
+    kinds = F.struct(*[kind(F.col("_record"), f"$.{n}").alias(n) for n in names])
+    typed = records.withColumn("_kind", kinds).select("*", *[_field(n, t) for n, t in SALES_FIELDS])
+    malformed = F.col("_record").isNull()
+    for n in names:
+        malformed |= F.col(f"_kind.{n}").isNotNull() & F.col(n).isNull()
+    return typed.select(*keep, *names, F.when(malformed, F.col("_line")).alias(CORRUPT))
+
+
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the JSON-lines files below ``path``; ``_source_file`` names its file."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return parse_lines(lines.select("value", F.col("_metadata.file_path").alias("_source_file")), "value")
 
 
 def with_lineage(df: DataFrame, batch_id: str, as_of: dt.datetime | Column,

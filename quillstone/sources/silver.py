@@ -22,7 +22,7 @@ def placement() -> Column:
 
 
 def exists(lake: Lakehouse) -> bool:
-    return lake.merge_exists(*SILVER)
+    return lake.exists(*SILVER)
 
 
 def read(lake: Lakehouse) -> DataFrame:

@@ -4,7 +4,7 @@ Tables live at ``<root>/<catalog>/<schema>/<table>``. The catalog is the layer (
 silver, gold, quality, ml), prefixed with ``<env>_`` outside production, so development
 runs never touch production tables.
 
-Two table kinds are needed:
+Three table kinds are needed:
 
 * **Append tables** (bronze, run metrics) are partitioned by a batch column. Appending
   replaces only the partitions of the batch being written (dynamic partition overwrite),
@@ -18,7 +18,8 @@ Two table kinds are needed:
   when its key was first written (for silver, the month of the sale) and keeps it when the
   row is later replaced, so a key never moves and a partition never empties. An upsert
   rewrites only the partitions its source rows fall into, with dynamic partition
-  overwrite: Spark stages the new files and swaps the touched partitions at commit.
+  overwrite: Spark stages the new files and swaps the touched partitions at commit. A full
+  rebuild writes a new version, so readers keep the old table until the new one is whole.
 """
 
 from __future__ import annotations
@@ -62,16 +63,18 @@ class Lakehouse:
                 out.append(int(d[len(_VERSION_PREFIX):]))
         return sorted(out)
 
+    def _version_path(self, path: str, ahead: int = 0) -> str:
+        """Folder of the latest committed version, or of one ``ahead`` of it."""
+        return os.path.join(path, f"{_VERSION_PREFIX}{max(self._versions(path), default=0) + ahead:08d}")
+
     def exists(self, layer: str, schema: str, name: str) -> bool:
         return bool(self._versions(self.path(layer, schema, name)))
 
     def read(self, layer: str, schema: str, name: str) -> DataFrame:
         """The latest committed version of a versioned table."""
-        path = self.path(layer, schema, name)
-        versions = self._versions(path)
-        if not versions:
+        if not self.exists(layer, schema, name):
             raise FileNotFoundError(f"table {self.catalog(layer)}.{schema}.{name} does not exist")
-        return self.spark.read.parquet(os.path.join(path, f"{_VERSION_PREFIX}{versions[-1]:08d}"))
+        return self.spark.read.parquet(self._version_path(self.path(layer, schema, name)))
 
     def read_or_none(self, layer: str, schema: str, name: str) -> DataFrame | None:
         return self.read(layer, schema, name) if self.exists(layer, schema, name) else None
@@ -80,9 +83,7 @@ class Lakehouse:
                 partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version (data and schema replaced) and return the
         table read back, which also cuts the lineage of the computation."""
-        path = self.path(layer, schema, name)
-        versions = self._versions(path)
-        target = os.path.join(path, f"{_VERSION_PREFIX}{(versions[-1] + 1 if versions else 1):08d}")
+        target = self._version_path(self.path(layer, schema, name), ahead=1)
         writer = (df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")) \
             .write.mode("overwrite")
         if partition_by:
@@ -94,13 +95,10 @@ class Lakehouse:
         return files.exists(self.spark, path)
 
     # ---- merge tables -----------------------------------------------------------
-    def merge_exists(self, layer: str, schema: str, name: str) -> bool:
-        return files.exists(self.spark, os.path.join(self.path(layer, schema, name), "_SUCCESS"))
-
     def _read_placed(self, layer: str, schema: str, name: str) -> DataFrame | None:
-        if not self.merge_exists(layer, schema, name):
+        if not self.exists(layer, schema, name):
             return None
-        path = self.path(layer, schema, name)
+        path = self._version_path(self.path(layer, schema, name))
         merged = self.spark.read.parquet(path).schema
         fields = [T.StructField(f.name, T.StringType()) if f.name == PLACE else f
                   for f in merged.fields]
@@ -112,9 +110,10 @@ class Lakehouse:
 
     def replace_merged(self, df: DataFrame, layer: str, schema: str, name: str,
                        place_by: Column) -> DataFrame:
-        """Rewrite a merge table completely from ``df`` (a full rebuild)."""
+        """Write ``df``, a full rebuild, as the next version of a merge table."""
         placed = df.withColumn(PLACE, place_by).hint("rebalance", PLACE)
-        placed.write.mode("overwrite").partitionBy(PLACE).parquet(self.path(layer, schema, name))
+        target = self._version_path(self.path(layer, schema, name), ahead=1)
+        placed.write.mode("overwrite").partitionBy(PLACE).parquet(target)
         return self.read_merged(layer, schema, name)
 
     def merge(self, source: DataFrame, layer: str, schema: str, name: str, keys: list[str],
@@ -146,7 +145,7 @@ class Lakehouse:
         # into every partition.
         (out.hint("rebalance", PLACE).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PLACE).parquet(self.path(layer, schema, name)))
+            .partitionBy(PLACE).parquet(self._version_path(self.path(layer, schema, name))))
         return self.read_merged(layer, schema, name)
 
     # ---- append tables ----------------------------------------------------------

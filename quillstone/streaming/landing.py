@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quillstone.operators import cleaning
 from quillstone.sources import silver as silver_table
-from quillstone.sources.landing import JSON_OPTIONS, LANDING_SCHEMA, with_lineage
+from quillstone.sources.landing import parse_lines, with_lineage
 from quillstone.sources.tables import Lakehouse
 
 BRONZE = ("bronze", "sales", "txn_bronze")
@@ -25,11 +25,12 @@ BRONZE = ("bronze", "sales", "txn_bronze")
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 64) -> DataFrame:
     """The landing folder (searched recursively) as a stream of parsed JSON lines."""
-    reader = (spark.readStream.schema(LANDING_SCHEMA).options(**JSON_OPTIONS)
+    reader = (spark.readStream
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.json")
               .option("maxFilesPerTrigger", files_per_batch))
-    return reader.json(landing_dir).select("*", F.col("_metadata.file_path").alias("_path"))
+    lines = reader.text(landing_dir).select("value", F.col("_metadata.file_path").alias("_path"))
+    return parse_lines(lines, "value")
 
 
 def relative_source(path_col: str, landing_dir: str) -> F.Column:

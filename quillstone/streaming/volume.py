@@ -1,9 +1,10 @@
 """Snapshot volume monitor on a stream of feature rows.
 
 Rows are counted per snapshot date in Spark's checkpointed streaming state; every
-micro-batch emits the updated totals, and the sink rewrites those dates' verdicts in a
-table keyed by date. A snapshot is therefore always assessed on all rows seen for it, a
-replayed batch rewrites the same rows, and a restart resumes from the saved state."""
+micro-batch stores the updated totals in a table keyed by date. Verdicts are published once
+everything that has arrived is counted, so a snapshot spread over several files or
+micro-batches is never judged on a part of them. A replayed batch rewrites the same totals,
+and a restart resumes from the saved state."""
 
 from __future__ import annotations
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from quillstone.operators.drift import volume_drift
 from quillstone.sources.tables import Lakehouse
 
+COUNTS = ("monitoring", "volume", "snapshot_counts")
 SIGNALS = ("monitoring", "volume", "snapshot_signals")
 
 
@@ -25,19 +27,21 @@ def monitor_volume(spark: SparkSession, stream: DataFrame, baseline_daily: float
     counts = (stream.groupBy(F.col(date_col).alias("snapshot_date"))
               .agg(F.count(F.lit(1)).alias("n_rows")))
 
-    def assess(batch: DataFrame, epoch: int) -> None:
-        b = F.lit(float(baseline_daily))
-        fresh = batch.select("snapshot_date", F.col("n_rows").cast("bigint"),
-                             *volume_drift(b, F.col("n_rows").cast("double"), threshold))
-        old = lake.read_or_none(*SIGNALS)
-        kept = fresh if old is None else old.join(fresh.select("snapshot_date"), "snapshot_date",
-                                                  "left_anti").unionByName(fresh)
-        lake.replace(kept, *SIGNALS)
+    def store(batch: DataFrame, epoch: int) -> None:
+        old = lake.read_or_none(*COUNTS)
+        kept = batch if old is None else old.join(batch.select("snapshot_date"), "snapshot_date",
+                                                  "left_anti").unionByName(batch)
+        lake.replace(kept, *COUNTS)
 
     query = (counts.writeStream.outputMode("update")
-             .foreachBatch(assess)
+             .foreachBatch(store)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    counted = lake.read_or_none(*COUNTS)
+    if counted is not None:
+        n_rows = F.col("n_rows")
+        lake.replace(counted.select("snapshot_date", n_rows, *volume_drift(
+            F.lit(float(baseline_daily)), n_rows.cast("double"), threshold)), *SIGNALS)
     return query

@@ -114,6 +114,14 @@ def test_known_pvalue():
     assert two_sample_pvalue(10, 10, 0.0) == 1.0
 
 
+def test_tiny_and_very_large_pvalues():
+    assert exact_two_sample_pvalue(200, 150, 0.5) == pytest.approx(5.534302274e-20, rel=1e-9)
+    # A billion values each side; the limit distribution is within 1e-4 of it there.
+    z = 2.0
+    limit = 2 * sum((-1) ** (i - 1) * math.exp(-2 * i * i * z * z) for i in range(1, 10))
+    assert two_sample_pvalue(2 * 10**9, 2 * 10**9, z / math.sqrt(1e9)) == pytest.approx(limit, rel=1e-3)
+
+
 def test_identical_samples_do_not_drift(spark, sf001):
     from quillstone.operators import drift as ops
     rows = spark.read.parquet(f"{sf001}/feature_rows.parquet")

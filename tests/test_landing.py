@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quillstone.operators import cleaning
-from quillstone.operators.upsert import upsert
 from quillstone.plans import sales
 from quillstone.plans.common import lakehouse
+from quillstone.sources import silver as silver_table
+from quillstone.sources.landing import parse_lines, read_landing
 
 STRINGS = ["transaction_id", "customer_id", "product_id", "store_id", "payment_method"]
 
@@ -78,15 +79,6 @@ def test_append_is_idempotent_per_batch(spark, sf001):
         spark.read.parquet(f"{sf001}/txn_bronze.parquet").count() + first
 
 
-def test_upsert_semantics(spark):
-    schema = "transaction_id string, v int"
-    target = spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema)
-    source = spark.createDataFrame([("b", 2), ("c", 2), (None, 2)], schema)
-    got = sorted((r.transaction_id or "", r.v) for r in upsert(target, source, ["transaction_id"]).collect())
-    assert got == [("", 1), ("", 2), ("a", 1), ("b", 2), ("c", 2)]
-    assert upsert(None, source, ["transaction_id"]).count() == 3
-
-
 def test_dedup_tie_break_on_raw_columns(spark):
     ts = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     rows = [("T1", " cust1", 1, ts), ("T1", "CUST1", 1, ts), ("T1", None, 5, ts),
@@ -113,8 +105,7 @@ def test_replay_matches_sequential_upserts(spark, sf0001):
     assert len(non_null) == len(state)
     for tid, ts, processed in zip(non_null["transaction_id"], non_null["_ingestion_timestamp"],
                                   non_null["_processed_timestamp"]):
-        assert pd.Timestamp(ts) == pd.Timestamp(state[tid]).tz_localize(None) \
-            if pd.Timestamp(state[tid]).tzinfo else pd.Timestamp(state[tid])
+        assert pd.Timestamp(ts) == pd.Timestamp(state[tid])
         assert pd.Timestamp(processed) - pd.Timestamp(ts) == pd.Timedelta(minutes=30)
     silver = sales.build_silver_sales(spark, sf0001).drop("_processed_timestamp")
     replay = sales.replay_bronze_runs_into_silver(spark, sf0001).drop("_processed_timestamp")
@@ -126,6 +117,47 @@ def test_sales_flow_rerun_changes_nothing(spark, sf0001):
     first = {r.table_name: r.row_count for r in sales.run_sales_flow(spark, sf0001, lake=lake).collect()}
     second = {r.table_name: r.row_count for r in sales.run_sales_flow(spark, sf0001, lake=lake).collect()}
     assert first == second
+    assert lake.read(*sales.BRONZE_STATS).first().total_records == first["bronze"]
+    assert lake.read(*sales.SILVER_PROFILE).count() == 4
+
+
+def test_repeated_build_leaves_silver_and_marts_alone(spark, data_root):
+    lake, names = lakehouse(spark), ["daily_sales_summary", "customer_lifetime_value"]
+    seen = []
+    for _ in range(2):
+        sales.refresh_gold_marts(spark, f"{data_root}/odd", lake=lake)
+        tables = [silver_table.read(lake), *[lake.read(*sales.gold(n)) for n in names]]
+        seen.append([sorted(map(repr, t.collect())) for t in tables])
+    assert seen[0] == seen[1]
+
+
+def test_malformed_lines_keep_their_text_and_typed_fields(spark, tmp_path):
+    # Landing lines made up for the test: each but the first and last breaks one rule.
+    sale = '{"transaction_id": "T1", "quantity": 2, "unit_price": 3}'
+    no_object = [sale + " " + sale, sale + "," + sale, sale + "] x", "", "5", "[]", sale[:-1],
+                 '{"unit_price": NaN}']
+    wrong = {'{"transaction_id": 7, "quantity": 2}': (None, 2, None, None),
+             '{"transaction_id": "T1", "quantity": "2"}': ("T1", None, None, None),
+             '{"transaction_id": "T1", "quantity": 2.5}': ("T1", None, None, None),
+             '{"transaction_id": "T1", "quantity": 3000000000}': ("T1", None, None, None),
+             '{"transaction_id": "T1", "unit_price": "NaN"}': ("T1", None, None, None),
+             '{"transaction_id": {"a": 1}, "unit_price": 1.5}': (None, None, 1.5, None),
+             '{"transaction_id": "T1", "transaction_date": 20260701}': ("T1", None, None, None),
+             '{"transaction_id": "T1", "transaction_date": "soon"}': ("T1", None, None, None)}
+    right = {sale: ("T1", 2, 3.0, None),
+             "{'transaction_id': null, 'transaction_date': '2026-07-01T12:00:00+02:00', 'new': [1]}":
+                 (None, None, None, dt.datetime(2026, 7, 1, 10))}
+    lines = [*right, *no_object, *wrong]
+    path = tmp_path / "day" / "a.json"
+    path.parent.mkdir()
+    path.write_text("\n".join(lines) + "\n")
+    expected = sorted([*((*v, None) for v in right.values()), *((None,) * 4 + (t,) for t in no_object),
+                       *((*v, t) for t, v in wrong.items())], key=repr)
+    for parsed in (parse_lines(spark.createDataFrame([(t,) for t in lines], "line string")),
+                   read_landing(spark, str(tmp_path))):
+        rows = parsed.select("transaction_id", "quantity", "unit_price", "transaction_date", "_corrupt_record")
+        assert sorted(map(tuple, rows.collect()), key=repr) == expected
+    assert parse_lines(spark.createDataFrame([(None,)], "line string")).first()["_corrupt_record"] == ""
 
 
 def test_merge_table_keeps_keys_in_place(spark):
@@ -160,8 +192,6 @@ def test_append_widens_schema(spark):
 
 
 def test_replayed_stream_batch_changes_nothing(spark):
-    from quillstone.sources import silver as silver_table
-    from quillstone.sources.landing import parse_lines
     from quillstone.streaming.landing import merge_landing_batch
     lake = lakehouse(spark)
     # Landing lines made up for the test: a sale, a NULL id and a broken line.

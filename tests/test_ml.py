@@ -51,7 +51,7 @@ def test_score_requests(spark, sf001):
     out = {r.request_id: r for r in scoring.score_requests(model, reqs, ml.FEATURES).collect()}
     assert out[1].n_inputs == 2 and len(out[1].predictions) == 2 and out[1].error is None
     assert out[2].n_inputs == 0 and out[2].predictions == [] and out[2].error is None
-    for bad in (3, 4, 5, 7, 9):
+    for bad in (3, 4, 5, 7, 8, 9):
         assert out[bad].error and out[bad].predictions is None and out[bad].n_inputs is None
     assert out[6].error is None and out[6].n_inputs == 1
     assert out[10].predictions == out[1].predictions
