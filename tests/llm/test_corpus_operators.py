@@ -192,3 +192,14 @@ def test_repeated_lines_equal_brute_force(docs, texts, empty):
     assert line_dedup.repeated_lines(empty).count() == 0
     left = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert 4 not in left and left[1]["text"] == texts[0]
+
+
+def test_exact_repeats_of_short_lines_go(spark):
+    unbroken = "\u6f22\u5b57" * 150
+    texts = [f"All rights reserved.\n{unbroken}\n\none two", f"two one\n\n{unbroken}\n  All rights  reserved.\none one two",
+             "All rights reserved.\n \none two", "All rights reserved!\none two"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {tuple(r) for r in line_dedup.repeated_lines(table).select("id", "line").collect()}
+    assert found == {(1, 2), (1, 3), (2, 0), (2, 2), (3, 1)}
+    left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table).collect()}
+    assert left == {0: texts[0], 1: "two one\n\none one two", 3: "All rights reserved!"}
