@@ -13,7 +13,7 @@ from quillstone.llm.common import documents, stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that have no letters or no recognisable language."""
+    """Drop texts for which no language can be named, such as those without letters."""
     return language_id.keep_identified(docs)
 
 

@@ -196,11 +196,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """``docs`` without texts of no known language: no letter, or no language that convinces.
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """``docs`` without the texts labelled ``und``. Keeps the columns.
 
-    Keeps the columns; a row stays when its language's pooled probability is at least
-    ``least_score``.
+    The score does not count: texts that mix languages, or whose language resembles others,
+    have low scores and may be clean.
     """
     found = identify(docs.select(F.struct("*").alias("row"), "text"), fit_on_documents(docs))
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("row.*")
+    return found.filter(F.col("lang_pred") != UNKNOWN).select("row.*")

@@ -133,6 +133,22 @@ def test_languages_of_unseen_texts(spark):
     assert language_id.fit(odd) is None
 
 
+def test_texts_that_mix_languages_are_kept(spark):
+    rng = random.Random(3)
+    sounds = {"xa": "aeiou", "xb": "bcdfg", "xc": "áéíóú"}  # invented languages
+
+    def text(lang):
+        return " ".join("".join(rng.choices(sounds[lang] + "nrst", k=5)) for _ in range(40))
+
+    rows = [(i, text(lang), lang) for i in range(240) for lang in [sorted(sounds)[i % 3]]]
+    mixed = [(i, "\n".join(map(text, sounds)), None) for i in range(300, 310)]
+    table = spark.createDataFrame([*rows, *mixed, (900, "123 !?", None), (901, None, None)], "doc_id long, text string, lang string")
+    unsure = language_id.identify(table.filter("doc_id >= 300"), language_id.fit_on_documents(table)).filter("score between 0.01 and 0.49")
+    assert unsure.count() > 0
+    kept = {r["doc_id"] for r in language_id.keep_identified(table).collect()}
+    assert kept == {*range(240), *range(300, 310)}
+
+
 def test_tokens_equal_the_public_tokenizer(docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
     ranks = byte_bpe.read_ranks(os.path.join(folder, byte_bpe.VOCABULARY))
