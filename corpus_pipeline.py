@@ -32,9 +32,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return mixing.take_mixed_documents(docs)
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the token ids of every text."""
-    return byte_bpe.tokenize(docs, byte_bpe.load_model())
+def code_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Add the token ids of every text and, as ``decoded``, the text that they decode to."""
+    model = byte_bpe.load_model()
+    coded = byte_bpe.tokenize(docs, model)
+    return coded.withColumn("decoded", byte_bpe.decoder(model)(coded["token_ids"]).cast("string"))
 
 
 STAGES = [
@@ -42,7 +44,7 @@ STAGES = [
     ("line deduplication", drop_repeated_lines),
     ("near-duplicate removal", drop_near_duplicates),
     ("source mixing", mix_sources),
-    ("byte-level BPE", encode_tokens),
+    ("byte-level BPE", code_tokens),
 ]
 
 

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quillstone.llm import (byte_bpe, exact_dedup, language_id, line_dedup, long_repeats, mixing, near_dedup,
                             sharding, vector_search)
 
@@ -160,6 +161,11 @@ def test_tokens_equal_the_public_tokenizer(docs, texts):
         assert bytes(row["back"]) == (row["text"] or "").encode()
 
 
+def test_the_last_stage_decodes_what_it_encodes(spark, docs, texts):
+    coded = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    assert [r["decoded"] for r in coded] == [t or "" for t in texts]
+
+
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
 def test_equal_texts_are_grouped(docs, texts, empty, keep):
     groups = {}
