@@ -58,8 +58,9 @@ def slot_schedule(plan: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
     Slot i falls on the golden-ratio point frac(i * 0.618...) and goes to the source whose
     stretch of the cumulated target weights holds the point, so any run of slots is close
-    to the target weights. The schedule runs until every source has its target; slots that
-    a source no longer needs are left out.
+    to the target weights. Slots that a source no longer needs are left out; those that it
+    still lacks after as many slots as the mix has blocks follow at the end, source by source
+    in turn. The schedule's length thus does not depend on the smallest target.
     """
     spark = plan.sparkSession
     rows = [r for r in plan.orderBy("number").collect() if r["target"] >= 0.5]
@@ -68,8 +69,7 @@ def slot_schedule(plan: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     total = sum(r["target"] for r in rows)
     edges = np.cumsum([r["target"] / total for r in rows])
     numbers = np.array([r["number"] for r in rows])
-    least = min(r["target"] for r in rows) / total
-    slots = math.ceil(total / block_words + (2 + math.log2(2 + total / block_words)) / least)
+    slots = math.ceil(total / block_words)
 
     @pandas_udf("int")
     def source_at(point: pd.Series) -> pd.Series:
@@ -80,9 +80,14 @@ def slot_schedule(plan: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     dealt = spark.range(slots).select(F.col("id").alias("slot"), source_at(point).alias("number"))
     turns = with_running_total(dealt, ["number"], F.floor(F.col("slot") / 65536), [F.col("slot")],
                                F.lit(1), "turn")
-    needed = F.broadcast(plan.select("number", "target"))
-    return (turns.join(needed, "number").filter(F.col("turn") * block_words < F.round("target"))
-            .select("slot", "number", "turn"))
+    needed = plan.select("number", F.ceil(F.round("target") / block_words).alias("needed"))
+    given = dealt.groupBy("number").agg(F.count("*").alias("given"))
+    lacking = (needed.join(given, "number", "left").withColumn("given", F.coalesce("given", F.lit(0)))
+               .filter("needed > given")
+               .withColumn("turn", F.explode(F.sequence(F.col("given"), F.col("needed") - 1))))
+    place = slots + (F.col("turn") - F.col("given")) * (int(numbers.max()) + 1) + F.col("number")
+    return (turns.join(F.broadcast(needed), "number").filter("turn < needed").select("slot", "number", "turn")
+            .unionByName(lacking.select(place.alias("slot"), "number", "turn")))
 
 
 def mix_sources(sized: DataFrame, plan: DataFrame, block_words: int = BLOCK_WORDS,

@@ -82,6 +82,15 @@ def test_mix_reaches_targets_without_overuse(docs, empty):
                               mixing.mix_plan(empty.select("source", F.lit(0).alias("size")))).count() == 0
 
 
+def test_a_tiny_source_does_not_lengthen_the_schedule(spark):
+    plan = spark.createDataFrame([(0, "large", 10**6, 1e6), (1, "tiny", 10, 10.0), (2, "none", 0, 0.0)],
+                                 "number int, source string, source_size long, target double")
+    found = mixing.slot_schedule(plan, block_words=1000).toPandas()
+    assert found.slot.is_unique and found.slot.max() < 1100
+    assert sorted(found.turn[found.number == 0]) == list(range(1000)) and list(found.turn[found.number == 1]) == [0]
+    assert set(found.number) == {0, 1}
+
+
 def test_long_repeats_are_removed_exactly(docs, texts, empty):
     length, seen = 200, Counter()
     contents = [(t or "").encode() for t in texts]
