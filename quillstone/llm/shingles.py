@@ -30,9 +30,9 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start and 64-bit hash of every word of ``data``, A-Z read as a-z."""
-    raw = np.frombuffer(data.translate(_LOWER), dtype=np.uint8)
+def word_hashes(data: bytes, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 64-bit hash of every word of ``data``; with ``fold``, A-Z are read as a-z."""
+    raw = np.frombuffer(data.translate(_LOWER) if fold else data, dtype=np.uint8)
     space = np.concatenate([[True], _SPACE[raw], [True]])
     turns = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = turns[::2], turns[1::2]
