@@ -214,14 +214,16 @@ def rules_from_labels(counted: DataFrame, labels: DataFrame, id_column: str = "d
                       max_rows: int = 20_000, min_precision: float = 0.9) -> list[list[Condition]]:
     """Learn the list from ``labels`` (1: good, 0: low quality; null: not judged).
 
-    At most ``max_rows`` labelled documents that pass the fixed limits are used, those with
-    the smallest hashes of their id, so that the sample is the same on every run."""
+    About ``max_rows`` of the labelled documents that pass the fixed limits are used, chosen
+    by a hash of their id, so that the sample is the same on every run."""
     judged = labels.select(labels[f"`{id_column}`"].alias("id"), labels[f"`{label_column}`"].alias("label")).filter(
         "label is not null")
-    known = counted.filter(~base_failed()).join(judged, "id").select(
-        (F.col("label") == 0).alias("low"), F.xxhash64("id").alias("order"),
-        *[F.expr(e).cast("double").alias(name) for name, e in FEATURES.items()])
-    sample = known.orderBy("order", *FEATURES, "low").limit(max_rows).toPandas()
+    known = counted.filter(~base_failed()).join(judged, "id")
+    share = min(1.0, max_rows / max(known.count(), 1))
+    chosen = known.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * share)
+    sample = chosen.select((F.col("label") == 0).alias("low"),
+                           *[F.expr(e).cast("double").alias(name) for name, e in FEATURES.items()]).toPandas()
+    sample = sample.sort_values(list(sample.columns), ignore_index=True)
     return learn_rules(sample[list(FEATURES)], sample["low"].to_numpy(dtype=bool), min_precision)
 
 
