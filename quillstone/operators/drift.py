@@ -39,10 +39,9 @@ def long_values(df: DataFrame, features: list[str], keep: list[str] | None = Non
     return long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def numeric_columns(df: DataFrame, exclude: list[str] | tuple = ()) -> list[str]:
-    """Numeric columns (booleans are not numeric)."""
-    return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Numeric columns (booleans, dates and timestamps are not numeric)."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
 def value_counts(long: DataFrame, keys: list[str] | None = None, name: str = "n") -> DataFrame:
@@ -347,7 +346,3 @@ def volume_drift(n_baseline: Column, n_latest: Column, threshold: float = 0.15)
     change = F.when(n_baseline != 0, F.abs(n_latest - n_baseline) / n_baseline)
     signal = F.when((n_baseline == 0) | (change > threshold), "DRIFT").otherwise("NO_DRIFT")
     return [change.cast("double").alias("change"), signal.alias("signal")]
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -12,7 +12,6 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quillstone.operators.drift import running_counts
 
@@ -37,12 +36,6 @@ def drop_incomplete(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.na.drop("any", subset=cols)
 
 
-def numeric_features(df: DataFrame, exclude: tuple = ("row_id", "label", "target")) -> list[str]:
-    """The numeric columns of a table, booleans and identifiers excluded."""
-    return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
-
-
 def require_label(df: DataFrame, label: str = "label", parity: bool = False,
                   order_by: str = "row_id") -> DataFrame:
     """The table with its label; a missing label is an error unless parity labelling is

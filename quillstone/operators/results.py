@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 RESULT_COLUMNS = ["run_timestamp", "rule_name", "severity", "status", "violation_count", "message"]
 
+# The only status that counts as a failure.
+FAILED = "FAILED"
+
 # Alert policy by severity: (notify immediately, block the flow).
 ALERT_POLICY = {"critical": (True, True), "warning": (False, False), "info": (False, False)}
 
@@ -47,7 +50,7 @@ def gate_counts(run: DataFrame) -> DataFrame:
     Only status exactly 'FAILED' fails; any other status (ERROR and unknown values
     included) counts as a pass, as the gate has always done; ``unknown_status`` makes
     those visible."""
-    failed = F.col("status") == "FAILED"
+    failed = F.col("status") == FAILED
     sev = F.col("severity")
     return run.agg(
         F.count(F.lit(1)).alias("total_checks"),
@@ -84,7 +87,7 @@ def alerts(run: DataFrame) -> DataFrame:
     spark = run.sparkSession
     policy = spark.createDataFrame([(k, *v) for k, v in ALERT_POLICY.items()],
                                    "severity string, notify_immediately boolean, block_pipeline boolean")
-    failed = run.filter(F.col("status") == "FAILED")
+    failed = run.filter(F.col("status") == FAILED)
     tagged = failed.join(F.broadcast(policy), "severity", "left")
     return tagged.select("rule_name", "severity", "violation_count",
                          F.coalesce("notify_immediately", F.lit(False)).alias("notify_immediately"),

@@ -8,19 +8,23 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quillstone.operators import drift
+from quillstone.operators import drift, scoring
 from quillstone.plans.common import lakehouse, table
 from quillstone.session import shared_dir
 from quillstone.sources.csv_tree import read_csv, write_csv
+from quillstone.sources.tables import Lakehouse
 
 FEATURES = ["basket_value", "visits_30d", "days_since_visit", "discount_share", "tenure_months"]
 BASELINE = (dt.date(2026, 5, 1), dt.date(2026, 6, 1))
 CURRENT = (dt.date(2026, 6, 1), dt.date(2026, 7, 1))
+SERVING_REPORT = ("quality", "drift", "training_serving_report")
+SERVING_ALERTS = ("quality", "drift", "training_serving_alerts")
 
 
 def _between(period: tuple[dt.date, dt.date], col: str = "snapshot_date") -> Column:
@@ -28,15 +32,20 @@ def _between(period: tuple[dt.date, dt.date], col: str = "snapshot_date") -> Col
 
 
 class Samples:
-    """Baseline and current values of the features, long form and counted per value."""
+    """Baseline and current values of the features, long form and counted per value.
 
-    def __init__(self, rows: DataFrame, features=FEATURES, baseline=BASELINE, current=CURRENT,
+    Without ``features``, or with an empty list, all numeric columns of the baseline are
+    compared. A feature that the current table lacks has no current values."""
+
+    def __init__(self, baseline: DataFrame, current: DataFrame, features: Sequence[str] | None = None,
                  groups: list[str] | None = None):
-        self.features = list(features)
+        self.features = list(features or drift.numeric_columns(baseline))
         self.groups = groups or []
-        self.base = drift.long_values(rows.filter(_between(baseline)), self.features)
-        self.cur = drift.long_values(rows.filter(_between(current)), self.features, self.groups)
-        spark = rows.sparkSession
+        self.absent = [f for f in self.features if f not in current.columns]
+        self.base = drift.long_values(baseline, self.features)
+        self.cur = drift.long_values(current.withColumns({f: F.lit(None).cast("double") for f in self.absent}),
+                                     self.features, self.groups)
+        spark = baseline.sparkSession
         # Per-value counts feed every statistic; they are far smaller than the rows, so
         # they are computed once and checkpointed to the shared folder instead of being
         # re-derived from a scan of the feature table in each branch of the plan.
@@ -47,7 +56,8 @@ class Samples:
 
 
 def _samples(spark: SparkSession, data_dir: str, groups=None) -> Samples:
-    return Samples(table(spark, data_dir, "feature_rows"), groups=groups)
+    rows = table(spark, data_dir, "feature_rows")
+    return Samples(rows.filter(_between(BASELINE)), rows.filter(_between(CURRENT)), FEATURES, groups)
 
 
 def feature_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,15 +118,43 @@ def ks_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.select("feature", "ks_stat", "ks_pvalue")
 
 
-def drift_report(spark: SparkSession, data_dir: str, psi_threshold: float = 0.1,
-                 pvalue_threshold: float = 0.05) -> DataFrame:
-    s = _samples(spark, data_dir)
+def report_between(s: Samples, psi_threshold: float = 0.1, pvalue_threshold: float = 0.05) -> DataFrame:
+    """The drift verdict of every feature of two samples."""
     edges = drift.exact_edges(s.base_counts)
     psi_df = drift.psi(s.base_counts, s.cur_counts, edges, features=s.feature_names)
     ks_df = drift.with_ks_pvalue(
         s.feature_names.join(drift.ks_statistic(s.base_counts, s.cur_counts), "feature", "left"))
-    return drift.drift_report(psi_df, ks_df, psi_threshold=psi_threshold,
-                              pvalue_threshold=pvalue_threshold)
+    found = drift.drift_report(psi_df, ks_df, psi_threshold=psi_threshold, pvalue_threshold=pvalue_threshold)
+    return found.withColumn("out_of_range", F.when(~F.col("feature").isin(s.absent), F.col("out_of_range")))
+
+
+def drift_report(spark: SparkSession, data_dir: str, psi_threshold: float = 0.1,
+                 pvalue_threshold: float = 0.05) -> DataFrame:
+    return report_between(_samples(spark, data_dir), psi_threshold, pvalue_threshold)
+
+
+def served_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature values sent for scoring: one row per input row of every valid request."""
+    parsed = scoring.parse_requests(table(spark, data_dir, "score_requests"), FEATURES)
+    rows = parsed.select(F.explode("inputs").alias("row"))
+    return rows.select(*[F.col("row")[i].alias(f) for i, f in enumerate(FEATURES)])
+
+
+def training_serving_drift(spark: SparkSession, data_dir: str, baseline: DataFrame | None = None,
+                           current: DataFrame | None = None, features: Sequence[str] | None = None,
+                           lake: Lakehouse | None = None) -> DataFrame:
+    """Drift between any two tables; by default the training month and the inputs served.
+
+    Features default to the baseline's numeric columns. One that the current table lacks is
+    reported with 'not enough data'. The drifted ones are stored as alerts."""
+    if baseline is None:
+        baseline = table(spark, data_dir, "feature_rows").filter(_between(BASELINE))
+    if current is None:
+        current = served_inputs(spark, data_dir)
+    lake = lake or lakehouse(spark)
+    report = lake.replace(report_between(Samples(baseline, current, features)), *SERVING_REPORT)
+    lake.replace(report.filter("drift").select("feature", "psi", "ks_pvalue"), *SERVING_ALERTS)
+    return report
 
 
 def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,6 +137,22 @@ def score_feature_table(spark: SparkSession, data_dir: str, lake: Lakehouse | No
     return ml.predict(model, _rows(spark, data_dir), ["row_id"])
 
 
+def monitor_model_accuracy(spark: SparkSession, data_dir: str, min_accuracy: float = MIN_ACCURACY,
+                           lake: Lakehouse | None = None) -> DataFrame:
+    """Accuracy of the saved logistic model on each snapshot day after its training month.
+
+    The model is never refitted. Days without labelled rows have no accuracy and no verdict."""
+    lake = lake or lakehouse(spark)
+    model = _saved_logistic(spark, data_dir, lake)
+    june = _rows(spark, data_dir).filter(drift._between(drift.CURRENT))
+    scored = ml.predict(model, june, ["snapshot_date", "label"])
+    right = F.count_if(F.col("prediction") == F.col("label"))
+    per_day = scored.groupBy("snapshot_date").agg(
+        F.count("*").alias("n_rows"), F.count("label").alias("n_labelled"), right.alias("_right"))
+    return per_day.withColumn("accuracy", F.try_divide("_right", "n_labelled")).select(
+        "snapshot_date", "n_rows", "n_labelled", "accuracy", (F.col("accuracy") >= min_accuracy).alias("passed"))
+
+
 def score_json_requests(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     lake = lake or lakehouse(spark)
     model = _saved_logistic(spark, data_dir, lake)

@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillstone.operators import cleaning, marts, results
+from quillstone.operators import cleaning, history, marts, results
 from quillstone.operators.quality import evaluate_rules, rules_from_table
 from quillstone.plans.common import AS_OF, lakehouse, table
 from quillstone.plans.sales import gold, write_silver
@@ -122,6 +122,19 @@ def latest_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
         "position", "rule_name", "severity", "status", "violation_count", "message")
 
 
+def quality_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each rule began to fail, for how many runs, and when it recovered.
+
+    An incident is an unbroken series of results with status exactly 'FAILED', the status that
+    the gate counts. Any other result ends it; a run without a result of the rule does not."""
+    runs = table(spark, data_dir, "dq_results").dropDuplicates(["rule_name", "run_timestamp"])
+    failures = history.unbroken_runs(runs, ["rule_name"], "run_timestamp", F.col("status") == results.FAILED)
+    return failures.groupBy("rule_name", "run").agg(
+        F.min("run_timestamp").alias("started_at"), F.max("run_timestamp").alias("last_failed_at"),
+        F.max_by("next_at", "run_timestamp").alias("resolved_at"), F.count("*").alias("failed_runs"),
+        F.max("violation_count").cast("bigint").alias("max_violations")).drop("run")
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.quality_gate(results.latest_run(table(spark, data_dir, "dq_results")))
 

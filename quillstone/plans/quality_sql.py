@@ -37,3 +37,18 @@ SELECT rule_name, severity, violation_count,
        coalesce(severity = 'critical', false) AS block_pipeline
 FROM ({_LATEST}) WHERE status = 'FAILED'
 """
+
+# Failures that lie between the same two other results of their rule form one incident.
+QUALITY_INCIDENTS_SQL = """
+WITH runs AS (
+  SELECT rule_name, run_timestamp, any_value(status) AS status, any_value(violation_count) AS violation_count
+  FROM dq_results GROUP BY rule_name, run_timestamp
+), placed AS (
+  SELECT *, count(*) FILTER (WHERE status <> 'FAILED') OVER w AS others, lead(run_timestamp) OVER w AS next_at
+  FROM runs WINDOW w AS (PARTITION BY rule_name ORDER BY run_timestamp)
+)
+SELECT rule_name, min(run_timestamp) AS started_at, max(run_timestamp) AS last_failed_at,
+       CASE WHEN count(next_at) = count(*) THEN max(next_at) END AS resolved_at,
+       count(*) AS failed_runs, max(violation_count) AS max_violations
+FROM placed WHERE status = 'FAILED' GROUP BY rule_name, others
+"""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quillstone.functions.money import r2
 from quillstone.operators import cleaning, marts
 from quillstone.operators.profile import (quality_profile, table_counts,
                                           validity_counts)
@@ -14,7 +15,8 @@ from quillstone.plans.common import (AS_OF, LANDING_AGGREGATED_AT, LANDING_AS_OF
                                      LANDING_BATCH_ID, LANDING_PROCESSED_AT,
                                      lakehouse, table)
 from quillstone.sources import silver as silver_table
-from quillstone.sources.landing import BRONZE_COLUMNS, ingest_lines, read_landing, with_lineage
+from quillstone.sources.landing import (BRONZE_COLUMNS, ingest_lines, read_landing, relative_source,
+                                        with_lineage)
 from quillstone.sources.tables import Lakehouse
 
 BRONZE = ("bronze", "sales", "txn_bronze")
@@ -72,6 +74,14 @@ def silver_for(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
     return lake, write_silver(lake, source)
 
 
+def current_silver(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None,
+                   as_of: dt.datetime = AS_OF) -> tuple[Lakehouse, DataFrame]:
+    """Silver as the lakehouse holds it, built from bronze if there is none yet."""
+    if lake is not None and silver_table.exists(lake):
+        return lake, silver_table.read(lake)
+    return silver_for(spark, data_dir, as_of, lake)
+
+
 # ---- jobs ------------------------------------------------------------------------
 def build_silver_sales(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                        lake: Lakehouse | None = None) -> DataFrame:
@@ -96,6 +106,23 @@ store_performance = _mart_job("store_performance")
 customer_lifetime_value = _mart_job("customer_lifetime_value")
 
 
+def store_month_revenue_change(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                               lake: Lakehouse | None = None) -> DataFrame:
+    """Each store's revenue against the calendar month before, from the store mart.
+
+    The window looks back by calendar distance, so a missing month gives NULL and is never
+    replaced by an older one. Rows without a month neither have nor are a month before."""
+    mart = store_performance(spark, data_dir, as_of, lake)
+    month = (F.col("transaction_year") * 12 + F.col("transaction_month")).cast("int")
+    before = Window.partitionBy("store_id").orderBy("_month").rangeBetween(-1, -1)
+    found = mart.withColumn("_month", month).withColumn(
+        "previous_revenue", F.when(F.col("_month").isNotNull(), F.max("total_revenue").over(before)))
+    change = r2(F.col("total_revenue") - F.col("previous_revenue"))
+    return found.withColumn("revenue_change", change).select(
+        "store_id", "transaction_year", "transaction_month", "total_revenue", "previous_revenue", "revenue_change",
+        F.try_divide(100 * F.col("revenue_change"), F.abs("previous_revenue")).alias("change_pct"))
+
+
 def refresh_gold_marts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                        lake: Lakehouse | None = None) -> DataFrame:
     """Recompute all four marts from one read of silver; report each mart's size."""
@@ -156,17 +183,30 @@ def ingest_landing_batch(spark: SparkSession, data_dir: str, batch_id: str = LAN
     return _append_batch(lake or lakehouse(spark), rows, batch_id)
 
 
-def ingest_landing_folder(spark: SparkSession, landing_dir: str, batch_id: str,
-                          as_of: dt.datetime, lake: Lakehouse | None = None) -> DataFrame:
-    """The same for the JSON-lines files below a landing folder."""
-    return _append_batch(lake or lakehouse(spark),
-                         with_lineage(read_landing(spark, landing_dir), batch_id, as_of), batch_id)
+def ingest_landing_folder(spark: SparkSession, data_dir: str, landing_dir: str, batch_id: str = LANDING_BATCH_ID,
+                          as_of: dt.datetime = LANDING_AS_OF, lake: Lakehouse | None = None) -> DataFrame:
+    """Append every JSON line of every file below ``landing_dir`` to bronze as one batch.
+
+    ``_source_file`` is the file's path below the folder. Bronze's ingestion statistics are
+    stored; the whole bronze table is returned. The same batch id again changes nothing."""
+    lake = lake or lakehouse(spark)
+    rows = read_landing(spark, landing_dir)
+    _append_batch(lake, with_lineage(rows.withColumn("_source_file", relative_source("_source_file", landing_dir)),
+                                     batch_id, as_of), batch_id)
+    bronze = bronze_table(spark, data_dir, lake).select(*BRONZE_COLUMNS)
+    lake.replace(ingestion_stats(bronze), *BRONZE_STATS)
+    return bronze
+
+
+def landed_batch(lake: Lakehouse, batch_id: str) -> DataFrame | None:
+    """The rows of one batch as appended to bronze; None before the first batch."""
+    stored = lake.read_appended(*BRONZE, batch_col="_batch_id", columns=BRONZE_COLUMNS)
+    return None if stored is None else stored.filter(F.col("_batch_id") == batch_id).select(*BRONZE_COLUMNS)
 
 
 def _append_batch(lake: Lakehouse, rows: DataFrame, batch_id: str) -> DataFrame:
     lake.append(rows, *BRONZE, batch_col="_batch_id")
-    stored = lake.read_appended(*BRONZE, batch_col="_batch_id", columns=BRONZE_COLUMNS)
-    return stored.filter(F.col("_batch_id") == batch_id).select(*BRONZE_COLUMNS)
+    return landed_batch(lake, batch_id)
 
 
 def upsert_landing_into_silver(spark: SparkSession, data_dir: str,

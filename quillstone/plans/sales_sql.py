@@ -207,3 +207,60 @@ SELECT left_count, right_count, CAST(CASE WHEN left_count = right_count THEN 0 E
        AS violations
 FROM l, r
 """
+
+# Revenue of the calendar month before, by a self-join on the month's number.
+STORE_MONTH_REVENUE_CHANGE_SQL = f"""
+WITH mart AS (
+  SELECT store_id, transaction_year, transaction_month, total_revenue,
+         transaction_year * 12 + transaction_month AS month
+  FROM ({STORE_PERFORMANCE_SQL})
+), pairs AS (
+  SELECT a.*, b.total_revenue AS previous_revenue,
+         CAST(round(CAST(CAST(a.total_revenue - b.total_revenue AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)
+           AS revenue_change
+  FROM mart a LEFT JOIN mart b ON a.store_id IS NOT DISTINCT FROM b.store_id AND b.month = a.month - 1
+)
+SELECT store_id, transaction_year, transaction_month, total_revenue, previous_revenue, revenue_change,
+       CASE WHEN previous_revenue <> 0 THEN 100 * revenue_change / abs(previous_revenue) END AS change_pct
+FROM pairs
+"""
+
+# Customers on 2026-07-01, from the sales dated before that day.
+UPDATE_ML_FEATURES_SQL = f"""
+WITH sales AS (
+  SELECT * FROM ({SILVER_SALES_SQL})
+  WHERE customer_id IS NOT NULL AND transaction_date_only < DATE '2026-07-01'
+), totals AS (
+  SELECT customer_id, {_avg2('net_amount')} AS basket_value,
+         CAST(count(*) FILTER (WHERE transaction_date_only >= DATE '2026-06-01') AS INTEGER) AS visits_30d,
+         CAST(DATE '2026-07-01' - max(transaction_date_only) AS DOUBLE) AS days_since_visit,
+         {_sum2('discount_amount')} AS discounts, {_sum2('gross_amount')} AS gross,
+         min(transaction_date_only) AS first_day
+  FROM sales GROUP BY customer_id
+)
+SELECT DATE '2026-07-01' AS snapshot_date, customer_id, basket_value, visits_30d, days_since_visit,
+       CASE WHEN gross <> 0 THEN discounts / gross END AS discount_share,
+       CAST(datesub('month', first_day, DATE '2026-07-01') AS INTEGER) AS tenure_months
+FROM totals
+"""
+
+# One state per transaction and run; a version wherever the state differs from the last one.
+TRANSACTION_CHANGE_HISTORY_SQL = f"""
+WITH states AS (
+  {SILVER_SALES_SQL.replace('PARTITION BY transaction_id', 'PARTITION BY transaction_id, _ingestion_timestamp')}
+), marked AS (
+  SELECT *, ROW(customer_id, product_id, store_id, transaction_date, quantity, unit_price, discount_amount,
+                payment_method) AS state,
+         lag(ROW(customer_id, product_id, store_id, transaction_date, quantity, unit_price, discount_amount,
+                 payment_method)) OVER w AS before,
+         row_number() OVER w AS n
+  FROM states WHERE transaction_id IS NOT NULL
+  WINDOW w AS (PARTITION BY transaction_id ORDER BY _ingestion_timestamp)
+)
+SELECT transaction_id,
+       CAST(row_number() OVER w AS INTEGER) AS version, _ingestion_timestamp AS valid_from,
+       lead(_ingestion_timestamp) OVER w AS valid_to, customer_id, product_id, store_id, transaction_date,
+       quantity, unit_price, discount_amount, net_amount, payment_method
+FROM marked WHERE n = 1 OR state IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY transaction_id ORDER BY _ingestion_timestamp)
+"""

@@ -52,29 +52,58 @@ def _field(name: str, type_: T.DataType) -> Column:
     return F.when(F.col(f"_kind.{name}").isin(ACCEPTED[type_]), value).alias(name)
 
 
-def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse a DataFrame of JSON text lines into the landing columns, row for row.
-
-    Other columns of ``lines`` are kept, so a line stays paired with its file. Single quotes
-    are allowed. A NULL line counts as an empty one, which is malformed."""
+def _judged(lines: DataFrame, line_col: str) -> DataFrame:
+    """The lines with their text ``_line``, its object ``_record`` (NULL if it is not one), the
+    typed fields, and ``_wrong``: the names of fields whose value has another type."""
     keep = [c for c in lines.columns if c != line_col]
     names = [n for n, _ in SALES_FIELDS]
     records = with_json(lines.select(*keep, F.coalesce(line_col, F.lit("")).alias("_line")),
                         "_line", "_record", single_quotes=True)
     kinds = F.struct(*[kind(F.col("_record"), f"$.{n}").alias(n) for n in names])
     typed = records.withColumn("_kind", kinds).select("*", *[_field(n, t) for n, t in SALES_FIELDS])
-    malformed = F.col("_record").isNull()
-    for n in names:
-        malformed |= F.col(f"_kind.{n}").isNotNull() & F.col(n).isNull()
-    return typed.select(*keep, *names, F.when(malformed, F.col("_line")).alias(CORRUPT))
+    wrong = F.array_compact(F.array(*[F.when(F.col(f"_kind.{n}").isNotNull() & F.col(n).isNull(), n) for n in names]))
+    return typed.withColumn("_wrong", wrong)
+
+
+def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Parse a DataFrame of JSON text lines into the landing columns, row for row.
+
+    Other columns of ``lines`` are kept, so a line stays paired with its file. Single quotes
+    are allowed. A NULL line counts as an empty one, which is malformed."""
+    keep = [c for c in lines.columns if c != line_col]
+    malformed = F.col("_record").isNull() | (F.size("_wrong") > 0)
+    return _judged(lines, line_col).select(*keep, *[n for n, _ in SALES_FIELDS],
+                                           F.when(malformed, F.col("_line")).alias(CORRUPT))
+
+
+def rejected_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The lines that give no usable sale, with reason and bad_fields.
+
+    'not_an_object': the line is not one JSON object. 'wrong_type': fields hold values of
+    another type; bad_fields names them. 'missing_id': there is no transaction id."""
+    reason = (F.when(F.col("_record").isNull(), "not_an_object").when(F.size("_wrong") > 0, "wrong_type")
+              .when(F.col("transaction_id").isNull(), "missing_id"))
+    judged = _judged(lines.withColumn("_text", F.col(line_col)), "_text").withColumn("reason", reason)
+    return judged.filter(F.col("reason").isNotNull()).select(
+        *lines.columns, "reason", F.when(F.col("reason") == "wrong_type", F.col("_wrong")).alias("bad_fields"))
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the JSON-lines files below ``path``; ``_source_file`` names its file."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
     return parse_lines(lines.select("value", F.col("_metadata.file_path").alias("_source_file")), "value")
 
 
+def relative_source(path_col: str, landing_dir: str) -> Column:
+    """The file's path below the landing folder, with a leading '/'.
+
+    Spark reports paths in percent-encoded form; the name is given as it stands on disk."""
+    root = landing_dir.rstrip("/").split(":", 1)[-1].lstrip("/")
+    decoded = F.try_url_decode(F.replace(F.col(path_col), F.lit("+"), F.lit("%2B")))
+    bare = F.regexp_replace(F.coalesce(decoded, F.col(path_col)), "^(?:[a-z]+:)?/*", "")
+    return F.when(F.startswith(bare, F.lit(root)), F.substr(bare, F.lit(len(root) + 1))).otherwise(F.col(path_col))
+
+
 def with_lineage(df: DataFrame, batch_id: str, as_of: dt.datetime | Column,
                  source_col: str = "_source_file") -> DataFrame:
     """Stamp the bronze lineage columns: ingestion time, source file and batch id.

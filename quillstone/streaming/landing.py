@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quillstone.operators import cleaning
 from quillstone.sources import silver as silver_table
-from quillstone.sources.landing import parse_lines, with_lineage
+from quillstone.sources.landing import parse_lines, relative_source, with_lineage
 from quillstone.sources.tables import Lakehouse
 
 BRONZE = ("bronze", "sales", "txn_bronze")
@@ -33,13 +33,6 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     return parse_lines(lines, "value")
 
 
-def relative_source(path_col: str, landing_dir: str) -> F.Column:
-    """The file's path below the landing folder, with a leading '/'."""
-    root = landing_dir.rstrip("/").split(":", 1)[-1].lstrip("/")
-    pattern = "^(?:[a-z]+:)?/*" + root.replace(".", "\\.")
-    return F.regexp_replace(F.col(path_col), pattern, "")
-
-
 def merge_landing_batch(lake: Lakehouse, batch: DataFrame, batch_id: str, prefix: str,
                         landing_dir: str, ingested_at: dt.datetime,
                         processed_at: dt.datetime) -> None:
