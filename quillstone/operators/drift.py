@@ -6,25 +6,21 @@ of jobs per column. NULL and NaN are missing and dropped per feature.
 
 Exact rank statistics (percentile edges, Kolmogorov–Smirnov) need cumulative counts in
 value order. A window partitioned only by feature would send a whole column to one task,
-so values are first counted per distinct value, then cut into value ranges at approximate
-quantiles; running sums are taken within each range and the ranges' totals are added back
-as offsets (see ``running_counts``). Every step is a normal shuffle over many tasks.
+so values are first counted per distinct value, then range-partitioned; running sums are
+taken within each range and the ranges' totals are added back as offsets (see
+``running_counts``). Every step is a normal shuffle over many tasks.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillstone.functions import ks
+from quillstone.session import shared_dir
 
 EPS = 1e-8
-# Most (group, feature) partitions whose range cut points are fixed on the driver.
-MAX_FIXED_PARTS = 20_000
 BUCKETS = 10
 SIDES = ("baseline", "current")
 
@@ -50,57 +46,18 @@ def value_counts(long: DataFrame, keys: list[str] | None = None, name: str = "n"
 
 
 # ---- distributed running sums ----------------------------------------------------
-def range_index(cuts: Column, value: Column, max_cuts: int) -> Column:
-    """Number of cut points strictly below ``value`` in the ascending array ``cuts``,
-    found by binary search (about log2(max_cuts) steps per row)."""
-    steps = max(1, math.ceil(math.log2(max_cuts + 1)) + 1)
-
-    def step(acc, _):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi + 1) / 2).cast("int")
-        below = F.element_at(cuts, F.greatest(mid, F.lit(1))) < value
-        return F.when(lo < hi, F.when(below, F.struct(mid.alias("lo"), hi.alias("hi")))
-                      .otherwise(F.struct(lo.alias("lo"), (mid - 1).alias("hi")))).otherwise(acc)
-
-    start = F.struct(F.lit(0).alias("lo"), F.size(cuts).alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
-
-
-def running_counts(counts: DataFrame, part: list[str], order: str, cols: list[str],
-                   ranges: int | None = None, rows_per_range: int = 2_000_000,
-                   max_ranges: int = 8192) -> DataFrame:
+def running_counts(counts: DataFrame, part: list[str], order: str, cols: list[str]) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the same ``part`` whose ``order``
     value is at most this row's. Rows must be distinct in ``order`` within ``part``.
 
-    The ``order`` axis is cut into ranges at approximate quantiles; a running sum inside
-    each range plus the totals of earlier ranges gives the exact result while no task
-    holds more than about one range of one partition. Unless given, the number of ranges
-    follows the largest partition: about ``rows_per_range`` rows each."""
-    spark = counts.sparkSession
-    if ranges is None:
-        largest = counts.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
-        ranges = int(min(max_ranges, max(1, math.ceil(largest / rows_per_range))))
-    probs = [i / ranges for i in range(1, ranges)]
-    if not probs:
-        ranged = counts.withColumn("_range", F.lit(0))
-    else:
-        accuracy = max(10_000, 20 * ranges)
-        sketch = counts.groupBy(*part).agg(
-            F.percentile_approx(order, probs, accuracy).alias("_cuts"))
-        # The cut points are fixed once (``ranges`` numbers per partition) so that every
-        # later use, including a recomputation after a lost executor, sees the same
-        # ranges. Only a bounded number of partitions is brought to the driver and
-        # broadcast; beyond that the sketch stays distributed and the join is planned by
-        # size.
-        fixed = sketch.limit(MAX_FIXED_PARTS + 1).collect()
-        if len(fixed) <= MAX_FIXED_PARTS:
-            cuts = F.broadcast(spark.createDataFrame(fixed, sketch.schema))
-        else:
-            cuts = sketch
-        cut_list = F.coalesce(F.col("_cuts"), F.array().cast(
-            T.ArrayType(counts.schema[order].dataType)))
-        ranged = counts.join(cuts, part).withColumn(
-            "_range", range_index(cut_list, F.col(order), len(probs))).drop("_cuts")
+    The rows are range-partitioned by (part, order) once, so that each partition is a range
+    that follows the one before it. A running sum inside each range plus the totals of the
+    earlier ranges gives the exact result, however many rows or parts there are. The
+    partitioned rows are checkpointed with the number of their range: every later use,
+    including a recomputation after a lost executor, sees the same ranges."""
+    shared_dir(counts.sparkSession)
+    ranged = (counts.repartitionByRange(*part, order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
     within = Window.partitionBy(*part, "_range").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns({f"_local_{c}": F.sum(c).over(within) for c in cols})

@@ -52,10 +52,9 @@ def parity_label(df: DataFrame, order_by: str = "row_id", label: str = "label")
     """Label rows by their position (0-based, in ``order_by`` order) modulo 2.
 
     Positions come from distributed running counts, not a single-partition window."""
-    ones = df.select(order_by).withColumn("_one", F.lit(1)).withColumn("_all", F.lit(0))
+    ones = df.withColumns({"_one": F.lit(1), "_all": F.lit(0)})
     ranked = running_counts(ones, ["_all"], order_by, ["_one"])
-    pos = ranked.select(order_by, ((F.col("cum__one") - 1) % 2).cast("int").alias(label))
-    return df.join(pos, order_by)
+    return ranked.withColumn(label, ((F.col("cum__one") - 1) % 2).cast("int")).select(*df.columns, label)
 
 
 def split(df: DataFrame, key: str = "row_id", test_size: float = 0.2, seed: int = 42) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,14 +46,19 @@ class Samples:
         self.base = drift.long_values(baseline, self.features)
         self.cur = drift.long_values(current.withColumns({f: F.lit(None).cast("double") for f in self.absent}),
                                      self.features, self.groups)
-        spark = baseline.sparkSession
-        # Per-value counts feed every statistic; they are far smaller than the rows, so
-        # they are computed once and checkpointed to the shared folder instead of being
-        # re-derived from a scan of the feature table in each branch of the plan.
-        shared_dir(spark)
-        self.base_counts = drift.value_counts(self.base).checkpoint()
-        self.cur_counts = drift.value_counts(self.cur, self.groups).checkpoint()
-        self.feature_names = spark.createDataFrame([(f,) for f in self.features], "feature string")
+        self.feature_names = baseline.sparkSession.createDataFrame([(f,) for f in self.features], "feature string")
+        shared_dir(baseline.sparkSession)
+
+    # Per-value counts feed every exact statistic; they are far smaller than the rows, so
+    # they are computed once and checkpointed to the shared folder instead of being
+    # re-derived from a scan of the feature table in each branch of the plan.
+    @cached_property
+    def base_counts(self) -> DataFrame:
+        return drift.value_counts(self.base).checkpoint()
+
+    @cached_property
+    def cur_counts(self) -> DataFrame:
+        return drift.value_counts(self.cur, self.groups).checkpoint()
 
 
 def _samples(spark: SparkSession, data_dir: str, groups=None) -> Samples:
@@ -99,9 +105,10 @@ def psi_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def psi_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """PSI on approximate percentile edges: one pass for the edges, no exact ranking."""
+    """PSI on approximate percentile edges: neither ranks values nor counts them one by one."""
     s = _samples(spark, data_dir)
-    return drift.psi(s.base_counts, s.cur_counts, drift.approx_edges(s.base, accuracy=accuracy),
+    one_each = lambda long: long.withColumn("n", F.lit(1).cast("long"))
+    return drift.psi(one_each(s.base), one_each(s.cur), drift.approx_edges(s.base, accuracy=accuracy),
                      features=s.feature_names)
 
 

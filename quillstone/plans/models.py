@@ -41,8 +41,7 @@ def numeric_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parity_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label an unlabelled table by row position modulo 2 (explicitly requested)."""
-    unlabelled = _rows(spark, data_dir).drop("label")
-    return ml.require_label(unlabelled, parity=True).select("row_id", "label")
+    return ml.require_label(_rows(spark, data_dir).select("row_id"), parity=True)
 
 
 def split_train_test(spark: SparkSession, data_dir: str, test_size: float = 0.2,

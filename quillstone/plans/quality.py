@@ -102,9 +102,13 @@ def distinct_customer_count_match(spark: SparkSession, data_dir: str,
 
 
 def publish_quality_results(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
-                            retention_days: int = 90, lake: Lakehouse | None = None) -> DataFrame:
+                            retention_days: int = 90, lake: Lakehouse | None = None,
+                            keep_versions_for: dt.timedelta = dt.timedelta(0)) -> DataFrame:
     """Evaluate the rules, append the run to the result history (partitioned by run
-    date) and expire history older than the retention period."""
+    date) and delete history older than the retention period.
+
+    The history is written anew without the expired rows, and its older versions, which still
+    hold them, are deleted once no reader can need them (``keep_versions_for``)."""
     lake = lake or lakehouse(spark)
     run = run_quality_rules(spark, data_dir, as_of, lake)
     history = lake.read_or_none(*RESULTS)
@@ -113,6 +117,7 @@ def publish_quality_results(spark: SparkSession, data_dir: str, as_of: dt.dateti
     published = results.publish(history, run, as_of, retention_days)
     stored = lake.replace(published.withColumn("run_date", F.to_date("run_timestamp")),
                           *RESULTS, partition_by=["run_date"])
+    lake.drop_outdated(*RESULTS, keep_for=keep_versions_for)
     return stored.select(*results.RESULT_COLUMNS)
 
 

@@ -55,16 +55,11 @@ def write_silver(lake: Lakehouse, rebuilt: DataFrame) -> DataFrame:
 
 
 def write_marts(lake: Lakehouse, silver: DataFrame, as_of) -> dict[str, DataFrame]:
-    """Recompute the four marts from one read of silver and replace each one."""
-    needed = ["transaction_id", "customer_id", "product_id", "store_id", "transaction_date",
-              "transaction_date_only", "transaction_year", "transaction_month", "quantity",
-              "unit_price", "discount_amount", "gross_amount", "net_amount"]
-    shared = silver.select(*needed).persist()
-    try:
-        return {name: lake.replace(df, *gold(name))
-                for name, df in marts.build_marts(shared, as_of).items()}
-    finally:
-        shared.unpersist()
+    """Recompute the four marts and replace each one.
+
+    Silver is a stored table: each mart scans only the columns it needs, which is cheaper than
+    keeping most of the table in memory for all four."""
+    return {name: lake.replace(df, *gold(name)) for name, df in marts.build_marts(silver, as_of).items()}
 
 
 def silver_for(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def seconds_since_change(spark: SparkSession, path: str) -> float:
+    fs, jpath = _fs_and_path(spark, path)
+    return time.time() - fs.getFileStatus(jpath).getModificationTime() / 1000
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Callers pass only folders that they wrote themselves in the same run."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath = _fs_and_path(spark, path)
     out = fs.create(jpath, True)

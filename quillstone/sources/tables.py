@@ -24,7 +24,10 @@ Three table kinds are needed:
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +37,7 @@ from pyspark.sql import types as T
 from quillstone.sources import files
 
 _VERSION_PREFIX = "v="
+_SCHEMA_FILE = "_columns.json"
 # Partition column of merge tables: where a key was first placed; it never changes.
 PLACE = "_place"
 
@@ -45,7 +49,8 @@ class Lakehouse:
     spark: SparkSession
     root: str
     env: str = "prod"
-    external: dict = field(default_factory=dict)
+    #: Version folders that this object wrote; only these may be deleted again.
+    written: set[str] = field(default_factory=set)
 
     def catalog(self, layer: str) -> str:
         return layer if self.env in ("", "prod") else f"{self.env}_{layer}"
@@ -89,8 +94,26 @@ class Lakehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        self.written.add(target)
         return self.read(layer, schema, name)
 
+    def drop_outdated(self, layer: str, schema: str, name: str,
+                      keep_for: dt.timedelta = dt.timedelta(0)) -> list[str]:
+        """Delete the versions that are no longer current from disk.
+
+        Versions replaced less than ``keep_for`` ago stay for readers that still use them. A
+        version that another run wrote is never deleted here; those left are returned, for the
+        storage's own clean-up rules."""
+        path, left = self.path(layer, schema, name), []
+        folders = [os.path.join(path, f"{_VERSION_PREFIX}{v:08d}") for v in self._versions(path)]
+        for old, newer in zip(folders[:-1], folders[1:], strict=True):
+            replaced = files.seconds_since_change(self.spark, os.path.join(newer, "_SUCCESS"))
+            if old in self.written and replaced >= keep_for.total_seconds():
+                files.delete(self.spark, old)
+            else:
+                left.append(old)
+        return left
+
     def exists_path(self, path: str) -> bool:
         return files.exists(self.spark, path)
 
@@ -114,6 +137,7 @@ class Lakehouse:
         placed = df.withColumn(PLACE, place_by).hint("rebalance", PLACE)
         target = self._version_path(self.path(layer, schema, name), ahead=1)
         placed.write.mode("overwrite").partitionBy(PLACE).parquet(target)
+        self.written.add(target)
         return self.read_merged(layer, schema, name)
 
     def merge(self, source: DataFrame, layer: str, schema: str, name: str, keys: list[str],
@@ -124,13 +148,16 @@ class Lakehouse:
         target = self._read_placed(layer, schema, name)
         if target is None:
             return self.replace_merged(source, layer, schema, name, place_by)
-        touched = source.select(*keys).dropna().distinct()
+        staging = os.path.join(self.root, "_staging", uuid.uuid4().hex)
+        # The source is computed and written once; everything after reads the files.
+        given = self._staged(source, os.path.join(staging, "source"))
+        touched = given.select(*keys).dropna().distinct()
         # A key already in the table keeps its partition, even the NULL partition.
         placed = target.join(touched, keys, "left_semi").select(
             *keys, PLACE, F.lit(True).alias("_found"))
-        src = (source.join(placed, keys, "left")
-                     .withColumn(PLACE, F.when(F.col("_found"), F.col(PLACE)).otherwise(place_by))
-                     .drop("_found"))
+        src = self._staged(given.join(placed, keys, "left")
+                           .withColumn(PLACE, F.when(F.col("_found"), F.col(PLACE)).otherwise(place_by))
+                           .drop("_found"), os.path.join(staging, "placed"))
         # One value per partition (months of sales): small by construction, so the list
         # is read to the driver and pushed into the scan as a partition filter.
         parts = [r[PLACE] for r in src.select(PLACE).distinct().collect()]
@@ -146,31 +173,63 @@ class Lakehouse:
         (out.hint("rebalance", PLACE).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PLACE).parquet(self._version_path(self.path(layer, schema, name))))
+        files.delete(self.spark, staging)
         return self.read_merged(layer, schema, name)
 
+    def _staged(self, df: DataFrame, path: str) -> DataFrame:
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     # ---- append tables ----------------------------------------------------------
     def append_path(self, layer: str, schema: str, name: str) -> str:
         return self.path(layer, schema, name)
 
+    def _appended_schema(self, path: str) -> T.StructType | None:
+        text = files.read_text(self.spark, os.path.join(path, _SCHEMA_FILE))
+        return None if text is None else T.StructType.fromJson(json.loads(text))
+
     def append(self, df: DataFrame, layer: str, schema: str, name: str, batch_col: str) -> None:
         """Append ``df`` partitioned by ``batch_col``; a batch written again replaces its
-        earlier copy instead of adding a second one."""
-        (df.hint("rebalance").write.mode("overwrite")
+        earlier copy instead of adding a second one.
+
+        The table's columns are kept in a file beside the data, so that readers need not open
+        every data file to learn them."""
+        path = self.append_path(layer, schema, name)
+        known = self._appended_schema(path) or T.StructType()
+        new = [T.StructField(f.name, T.StringType() if f.name == batch_col else f.dataType)
+               for f in df.schema.fields if f.name not in known.names]
+        if new:
+            files.write_text(self.spark, os.path.join(path, _SCHEMA_FILE),
+                             T.StructType([*known.fields, *new]).json())
+        (df.hint("rebalance", batch_col).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(batch_col)
-           .parquet(self.append_path(layer, schema, name)))
+           .partitionBy(batch_col).parquet(path))
 
     def read_appended(self, layer: str, schema: str, name: str, batch_col: str,
                       columns: list[str] | None = None) -> DataFrame | None:
+        """The table, ``columns`` first (NULL where it lacks them); None before the first append.
+
+        Batch ids are text, also those that look like numbers."""
         path = self.append_path(layer, schema, name)
-        if not files.exists(self.spark, path):
+        known = self._appended_schema(path)
+        if known is None:
             return None
-        merged = self.spark.read.option("mergeSchema", "true").parquet(path).schema
-        # Partition values are text; stop Spark from reading a batch id such as "007" as 7.
-        fields = [T.StructField(f.name, T.StringType()) if f.name == batch_col else f
-                  for f in merged.fields]
-        df = self.spark.read.schema(T.StructType(fields)).option("mergeSchema", "true").parquet(path)
+        fields = [f for f in known.fields if f.name != batch_col] + [known[batch_col]]
+        df = self.spark.read.schema(T.StructType(fields)).parquet(path)
         if columns:
             df = df.select(*[c if c in df.columns else F.lit(None).alias(c) for c in columns],
                            *[c for c in df.columns if c not in columns])
         return df
+
+    def compact(self, layer: str, schema: str, name: str, batch_col: str) -> None:
+        """Join the small files of an append table; no row changes.
+
+        Only batches that lie in several files are rewritten, each into files of the size
+        that adaptive execution aims at."""
+        rows = self.read_appended(layer, schema, name, batch_col)
+        spread = (rows.select(batch_col, F.col("_metadata.file_path").alias("file")).distinct()
+                  .groupBy(batch_col).count().filter("count > 1").select(batch_col))
+        staging = os.path.join(self.root, "_staging", uuid.uuid4().hex)
+        joined = self._staged(rows.join(spread, batch_col, "left_semi"), staging)
+        self.append(joined, layer, schema, name, batch_col)
+        files.delete(self.spark, staging)

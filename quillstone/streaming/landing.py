@@ -55,13 +55,9 @@ def merge_landing_batch(lake: Lakehouse, batch: DataFrame, batch_id: str, prefix
         # A NULL id never matches, so a replayed batch would insert its NULL-id row again;
         # skip a NULL-id row that silver already holds with the same values.
         same = [c for c in source.columns if c != "_processed_timestamp"]
-        held = existing.filter(F.col("transaction_id").isNull()).select(*same).alias("h")
-        new = source.alias("s")
-        cond = reduce(lambda a, b: a & b,
-                      [F.col(f"s.{c}").eqNullSafe(F.col(f"h.{c}")) for c in same])
-        fresh_nulls = new.filter(F.col("s.transaction_id").isNull()).join(held, cond, "left_anti")
-        source = source.filter(F.col("transaction_id").isNotNull()).unionByName(
-            fresh_nulls.select(*source.columns))
+        held = existing.filter(F.col("transaction_id").isNull()).select(*[F.col(c).alias(f"_held_{c}") for c in same])
+        alike = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in same])
+        source = source.join(held, alike, "left_anti")
     silver_table.merge(lake, source)
 
 

@@ -20,6 +20,24 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def sql_settings(spark):
+    """Changes ``spark.sql`` settings for one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(f"spark.sql.{name}", None))
+            spark.conf.set(f"spark.sql.{name}", str(value).lower())
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(f"spark.sql.{name}")
+        else:
+            spark.conf.set(f"spark.sql.{name}", value)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

@@ -75,17 +75,17 @@ def test_rejected_lines_name_their_reason(spark):
 
 def test_every_landed_line_is_accounted_for(spark, sf001):
     lake = lakehouse(spark)
-    rejected = audit.validate_ingestion(spark, sf001, lake=lake)
+    rejected = audit.validate_ingestion(spark, sf001, lake=lake).count()
     lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
     report = audit.landing_report(lake).toPandas()
-    assert report.landed.sum() == lines.count() and report.rejected.sum() == rejected.count() > 0
+    assert report.landed.sum() == lines.count() and report.rejected.sum() == rejected > 0
     assert (report.landed == report.accepted + report.rejected).all()
     assert report.missing_in_bronze.sum() == report.surplus_in_bronze.sum() == 0
     # Bronze loses some lines and gains one twice; the report says so, the rejected lines stay.
     stored = sales.landed_batch(lake, "landing-20260703")
     rows = stored.collect()
     lake.append(spark.createDataFrame(rows[2:] + rows[-1:], stored.schema), *sales.BRONZE, batch_col="_batch_id")
-    assert audit.validate_ingestion(spark, sf001, lake=lake).count() == rejected.count()
+    assert audit.validate_ingestion(spark, sf001, lake=lake).count() == rejected
     report = audit.landing_report(lake).toPandas()
     assert (report.missing_in_bronze.sum(), report.surplus_in_bronze.sum()) == (2, 1)
 

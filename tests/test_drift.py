@@ -143,16 +143,17 @@ def test_drift_report_flags(spark, sf001):
 
 
 @pytest.mark.parametrize("ranges", [1, 3, 64])
-def test_running_counts_match_cumsum(spark, ranges):
+def test_running_counts_match_cumsum(spark, ranges, sql_settings):
     from quillstone.operators.drift import running_counts
+    sql_settings({"shuffle.partitions": ranges, "adaptive.coalescePartitions.enabled": False})
     rng = np.random.default_rng(7)
     rows = []
-    for part in ("a", "b"):
-        values = np.unique(np.round(rng.normal(size=500), 3))
+    for part in ("a", "b", *"cdefghij"):
+        values = np.unique(np.round(rng.normal(size=500 if part < "c" else 3), 3))
         for v in values:
             rows.append((part, float(v), int(rng.integers(1, 5))))
     df = spark.createDataFrame(rows, "p string, v double, n long")
-    got = running_counts(df, ["p"], "v", ["n"], ranges=ranges).toPandas()
+    got = running_counts(df, ["p"], "v", ["n"]).toPandas()
     ref = pd.DataFrame(rows, columns=["p", "v", "n"]).sort_values(["p", "v"])
     ref["cum_n"] = ref.groupby("p")["n"].cumsum()
     merged = ref.merge(got, on=["p", "v"], suffixes=("", "_got"))
@@ -217,14 +218,3 @@ def test_approximate_edges_rank_error(spark, sf001, samples):
             target = max(1.0, k / 10 * n)
             best = min(abs(r - target) for r in (lo, hi, min(max(target, lo), hi)))
             assert best <= 0.001 * n + 1, (f, k)
-
-
-def test_range_index_is_binary_search(spark):
-    from pyspark.sql import functions as F
-    from quillstone.operators.drift import range_index
-    cuts = [0.5, 1.0, 1.0, 2.5, 7.0]
-    values = [-1.0, 0.5, 0.6, 1.0, 1.1, 2.5, 6.9, 7.0, 8.0]
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = [r[0] for r in df.select(range_index(F.array(*[F.lit(c) for c in cuts]), F.col("v"),
-                                                len(cuts))).collect()]
-    assert got == [int(np.searchsorted(cuts, v, side="left")) for v in values]
