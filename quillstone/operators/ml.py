@@ -65,6 +65,14 @@ def split(df: DataFrame, key: str = "row_id", test_size: float = 0.2, seed: int
     return df.withColumn("is_test", u < F.lit(test_size))
 
 
+def about_rows(df: DataFrame, limit: int, key: str = "row_id") -> DataFrame:
+    """``df``, or about ``limit`` of its rows where it has more; the same ones on every run."""
+    total = df.count()
+    if total <= limit:
+        return df
+    return df.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < 1_000_000 * limit / total)
+
+
 def _prepare_stage(features: list[str]) -> SQLTransformer:
     cols = ", ".join(f"coalesce(nanvl(CAST(`{f}` AS DOUBLE), 0D), 0D) AS `_f_{f}`" for f in features)
     return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")

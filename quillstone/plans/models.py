@@ -19,6 +19,10 @@ from quillstone.sources.tables import Lakehouse
 
 FEATURES = ml.FEATURES
 MIN_ACCURACY = 0.9
+#: Deep trees grow with their training rows, and so does the model that each executor holds.
+#: Forests learn from about this many rows at most, chosen by a hash of the row id.
+MAX_FOREST_ROWS = 500_000
+TRAINING_STATUS = ("ml", "runs", "training_set_status")
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +63,12 @@ def _fit(pipeline_for, train: DataFrame):
         train.unpersist()
 
 
-def _train(spark: SparkSession, data_dir: str, kind: str, lake: Lakehouse,
-           test_size: float = 0.2, seed: int = 42):
+def _train(spark: SparkSession, data_dir: str, kind: str, test_size: float = 0.2, seed: int = 42,
+           max_forest_rows: int = MAX_FOREST_ROWS):
     data = ml.split(labelled_baseline(spark, data_dir), test_size=test_size, seed=seed)
     train, test = data.filter(~F.col("is_test")), data.filter(F.col("is_test"))
+    if kind == "forest":
+        train = ml.about_rows(train, max_forest_rows)
     if kind == "logistic":
         model = _fit(lambda n: ml.logistic_pipeline(n), train)
     else:
@@ -73,14 +79,14 @@ def _train(spark: SparkSession, data_dir: str, kind: str, lake: Lakehouse,
 def train_logistic(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Fit the logistic model on the training rows of May, save it, predict the test rows."""
     lake = lake or lakehouse(spark)
-    model, _, test = _train(spark, data_dir, "logistic", lake)
+    model, _, test = _train(spark, data_dir, "logistic")
     model.write().overwrite().save(model_path(lake, "logistic"))
     return ml.predict(model, test, ["row_id", F.col("label").cast("int").alias("label")])
 
 
 def train_forest(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     lake = lake or lakehouse(spark)
-    model, _, test = _train(spark, data_dir, "forest", lake)
+    model, _, test = _train(spark, data_dir, "forest")
     model.write().overwrite().save(model_path(lake, "forest"))
     return ml.predict(model, test, ["row_id", F.col("label").cast("int").alias("label")])
 
@@ -91,7 +97,7 @@ def train_and_record(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     metrics row (model type, training size, test accuracy) to the run table, which keeps
     every run. Returns this run's row."""
     lake = lake or lakehouse(spark)
-    model, train, test = _train(spark, data_dir, "forest", lake)
+    model, train, test = _train(spark, data_dir, "forest")
     model.write().overwrite().save(model_path(lake, run_name))
     acc = ml.accuracy(ml.predict(model, test, ["label"]))
     n_train = train.agg(F.count(F.lit(1)).alias("train_samples"))
@@ -168,7 +174,7 @@ def accuracy_gate(spark: SparkSession, data_dir: str, min_accuracy: float = MIN_
     """Train the logistic model, score the evaluation table (the held-out rows by
     default) and pass when accuracy reaches the minimum; only a passing model is saved."""
     lake = lake or lakehouse(spark)
-    model, _, test = _train(spark, data_dir, "logistic", lake)
+    model, _, test = _train(spark, data_dir, "logistic")
     evaluation = test if evaluation is None else evaluation
     acc = ml.accuracy(ml.predict(model, evaluation, ["label"])).first()["accuracy"]
     passed = acc is not None and acc >= min_accuracy
@@ -186,16 +192,25 @@ def volume_signal(spark: SparkSession, data_dir: str) -> str | None:
 def prepare_training_set(spark: SparkSession, data_dir: str, signal: str | None = "auto",
                          lake: Lakehouse | None = None) -> DataFrame:
     """The retraining set — June rows with no NULL or NaN anywhere — built and written
-    as CSV only when the volume signal says DRIFT; otherwise no rows (status SKIPPED)."""
+    as CSV only when the volume signal says DRIFT; otherwise no rows.
+
+    A status row says which it was: WRITTEN or SKIPPED (``training_set_status``)."""
     lake = lake or lakehouse(spark)
     if signal == "auto":
         signal = volume_signal(spark, data_dir)
     rows = _rows(spark, data_dir)
-    if signal != "DRIFT":
-        return rows.limit(0)
-    june = ml.drop_incomplete(rows.filter(drift._between(drift.CURRENT)))
-    write_csv(june, os.path.join(lake.root, "ml", "training_set"))
-    return june
+    drifted = signal == "DRIFT"
+    found = ml.drop_incomplete(rows.filter(drift._between(drift.CURRENT))) if drifted else rows.limit(0)
+    if drifted:
+        write_csv(found, os.path.join(lake.root, "ml", "training_set"))
+    lake.replace(spark.createDataFrame([(signal, "WRITTEN" if drifted else "SKIPPED")], "signal string, status string"),
+                 *TRAINING_STATUS)
+    return found
+
+
+def training_set_status(lake: Lakehouse) -> DataFrame:
+    """What became of the latest request for a training set: signal and status."""
+    return lake.read(*TRAINING_STATUS)
 
 
 def retrain_on_drift(spark: SparkSession, data_dir: str, min_accuracy: float = MIN_ACCURACY,

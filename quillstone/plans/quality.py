@@ -22,7 +22,7 @@ def sales_tables(spark: SparkSession, data_dir: str, as_of: dt.datetime,
                  lake: Lakehouse) -> tuple[dict, dict]:
     """Rule tables by name, built on first use: bronze as given, silver and the marts as
     the daily build writes them. Also the same tables as of the previous bronze run
-    (rows ingested before the latest ingestion), for deviation rules."""
+    (rows ingested before the latest ingestion); deviation rules only count these."""
     bronze = table(spark, data_dir, "txn_bronze")
 
     @cache
@@ -44,7 +44,9 @@ def sales_tables(spark: SparkSession, data_dir: str, as_of: dt.datetime,
     def prev_silver() -> DataFrame:
         return cleaning.clean_sales(before, as_of)
 
-    previous = {"txn_bronze": lambda: before, "silver_sales": prev_silver}
+    # Silver has one row per transaction id, NULL included: to count it, nothing need be built.
+    previous = {"txn_bronze": lambda: before,
+                "silver_sales": lambda: cleaning.drop_corrupt(before).select("transaction_id").distinct()}
     previous.update({name: (lambda n=name: getattr(marts, n)(prev_silver(), as_of))
                      for name in marts.MARTS})
     return current, previous
