@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quillstone.llm.common import documents
+from quillstone.llm.common import documents, stored
 
 UNKNOWN = "und"
 #: Bytes that the network reads at a time; longer texts are read in such windows.
@@ -18,6 +18,8 @@ WINDOW = 96
 #: Windows that advance side by side.
 LANES = 1024
 HIDDEN = 8
+#: Bytes of text that are laid out in windows together.
+PIECE_BYTES = 1 << 21
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -156,6 +158,19 @@ def pooled(net: Network, texts: list[bytes]) -> np.ndarray:
     return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
 
 
+def _pieces(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The texts in lists of about PIECE_BYTES, so that memory does not follow the batch."""
+    piece, size = [], 0
+    for text in texts:
+        piece.append(text)
+        size += len(text)
+        if size >= PIECE_BYTES:
+            yield piece
+            piece, size = [], 0
+    if piece:
+        yield piece
+
+
 def identify(texts: DataFrame, net: Network | None, text: str = "text") -> DataFrame:
     """``texts`` with lang_pred and score, the pooled probability of that language.
 
@@ -165,7 +180,8 @@ def identify(texts: DataFrame, net: Network | None, text: str = "text") -> DataF
     """
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = pooled(net, [b"" if t is None else t.encode("utf-8", "replace") for t in batch])
+            contents = (b"" if t is None else t.encode("utf-8", "replace") for t in batch)
+            found = np.concatenate([np.empty((0, len(net.languages))), *[pooled(net, part) for part in _pieces(contents)]])
             best = found.argmax(axis=1)
             yield pd.DataFrame({"lang": np.array(net.languages, dtype=object)[best],
                                 "score": found[np.arange(len(best)), best]})
@@ -200,7 +216,12 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without the texts labelled ``und``. Keeps the columns.
 
     The score does not count: texts that mix languages, or whose language resembles others,
-    have low scores and may be clean.
+    have low scores and may be clean. Rows that share a doc_id stay if one of them has a
+    language. Only ids travel with the labels: whole rows never wait for the network.
     """
-    found = identify(docs.select(F.struct("*").alias("row"), "text"), fit_on_documents(docs))
-    return found.filter(F.col("lang_pred") != UNKNOWN).select("row.*")
+    found = identify(docs.select("doc_id", "text"), fit_on_documents(docs)).select("doc_id", "lang_pred")
+    unknown = (stored(found, "languages").groupBy(F.col("doc_id").alias("id"))
+               .agg(F.every(F.col("lang_pred") == UNKNOWN).alias("unknown")).filter("unknown").select("id"))
+    # Stored, so that its true size decides whether the documents must be shuffled at all.
+    gone = stored(unknown, "without-language")
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["id"]), "left_anti")
