@@ -55,8 +55,15 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(odd).view(np.int64).reshape(len(samples), SKETCH_WORDS)
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 1024) -> Iterator[pd.DataFrame]:
+    """The batches in slices, so that the sets of fewer texts are held at a time."""
     for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at:at + rows]
+
+
+def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in _slices(batches):
         sets = list(shingle_sets(batch["text"]))
         full = [i for i, s in enumerate(sets) if len(s)]
         bands, sketch = [[]] * len(sets), [[]] * len(sets)
@@ -70,7 +77,7 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 band ^= band >> np.uint64(29)
             for i, b, o in zip(part, band.view(np.int64), odd_sketches(samples), strict=True):
                 bands[i], sketch[i] = b, o
-        yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(s) for s in sets],
+        yield pd.DataFrame({"id": batch["id"].array, "n_shingles": [len(s) for s in sets],
                             "content": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                             "bands": bands, "sketch": sketch})
 
@@ -113,8 +120,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     of that id is kept. Documents without words, or null, are linked with nothing.
 
     Documents with equal sets are put together first. MinHash samples of the rest form
-    bands; documents that agree in a band are candidates. In each band's group all are
-    compared with its smallest id; groups that are then still in several components compare
+    bands; documents that agree in a band are candidates. The smallest id of a band's group
+    leads it. Every document is compared with the smallest of its leads, then with those that
+    it is not yet linked with; groups that are then still in several components compare
     the members outside the largest one with all others, once in the first band that a pair
     shares. No group is paired out in full, and yet none of its links is missed. Before a
     pair's full sets are compared, the parity bitmaps of its samples must be close. Rows with a null id take no part in the
@@ -143,8 +151,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 .join(sketches.select(F.col("id").alias("b"), "sketch").alias("y"), "b")
                 .filter(_flips("x", "y") <= most_odd_bits(percent)).select("a", "b"))
 
-    led = members.filter("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(confirmed(close(led), known, percent), "links-to-leads")
+    led = members.filter("id != lead")
+    nearest = led.groupBy(F.col("id").alias("b")).agg(F.min("lead").alias("a")).select("a", "b")
+    links = stored(confirmed(close(nearest), known, percent), "links-to-first-leads")
+    parts = connected_components(links)
+    # Most documents are now linked with all of their leads. The others try the rest.
+    of = lambda x: parts.select(F.col("id").alias(x), F.col("component").alias(f"{x}_part"))
+    apart = (led.select(F.col("lead").alias("a"), F.col("id").alias("b")).join(of("a"), "a", "left").join(of("b"), "b", "left")
+             .filter(F.coalesce("a_part", "a") != F.coalesce("b_part", "b")).select("a", "b").distinct()
+             .join(nearest, ["a", "b"], "left_anti"))
+    links = stored(links.unionByName(confirmed(close(apart), known, percent)), "links-to-leads")
     parts = connected_components(links)
 
     placed = members.join(parts, "id", "left").select("band", "lead", "id", F.coalesce("component", "id").alias("part"))
@@ -179,5 +195,5 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one of smallest doc_id."""
-    gone = near_duplicates(docs).filter("not kept").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = near_duplicates(docs).filter("not kept").select("id").distinct()
+    return docs.join(gone, docs["doc_id"] == gone["id"], "left_anti")
