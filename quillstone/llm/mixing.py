@@ -155,6 +155,6 @@ def take_mixed_documents(docs: DataFrame) -> DataFrame:
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     begun = (mix_sources(sized, mix_plan(sized)).filter("from_word = 0")
              .groupBy(F.col("doc_id").alias("_taken_id")).agg(F.count("*").cast("int").alias("_times")))
-    return (docs.join(begun, docs["doc_id"] == begun["_taken_id"])
-            .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(*[docs[f"`{c}`"] for c in docs.columns]))
+    whole = docs.select(F.col("doc_id").alias("id"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    return (whole.join(begun, whole["id"] == begun["_taken_id"])
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("row.*"))

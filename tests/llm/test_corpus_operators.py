@@ -234,3 +234,30 @@ def test_exact_repeats_of_short_lines_go(spark):
     assert found == {(1, 2), (1, 3), (2, 0), (2, 2), (3, 1)}
     left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table).collect()}
     assert left == {0: texts[0], 1: "two one\n\none one two", 3: "All rights reserved!"}
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, texts):
+    """Names that the stages use themselves, and names with a dot."""
+    names = ["doc_id", "text", "lang", "source", "n_chars", "_gone", "_id", "gone", "id", "row", "_times", "_turn", "a.b"]
+    rows = [(i, t, "en", "s", len(t or ""), *[i] * 8) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                       + ", ".join(f"`{n}` long" for n in names[5:]))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, "")
+        kept = found.collect()
+        assert found.columns == names and kept
+        assert all(row[i] == row["doc_id"] for row in kept for i in range(5, len(names)))
+
+
+def test_a_common_near_copy_is_found_through_any_lead(spark):
+    """Copies that drift apart: neighbours are linked, the ends are not."""
+    rng = random.Random(5)
+    chain, text = [], words(rng, 400).split()
+    for i in range(120):
+        text = [*text[6:], *words(rng, 6).split()]
+        chain.append(" ".join(text))
+    order = list(range(120))
+    rng.shuffle(order)
+    docs = spark.createDataFrame([(i, chain[at]) for i, at in enumerate(order)], "doc_id long, text string")
+    found = {r["id"]: r["component_id"] for r in near_dedup.near_duplicates(docs).collect()}
+    assert set(found.values()) == {0}
