@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def code_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the token ids of every text and, as ``decoded``, the text that they decode to."""
     model = byte_bpe.load_model()
-    coded = byte_bpe.tokenize(docs, model)
+    coded = stored(byte_bpe.tokenize(docs, model), "token-ids")
     return coded.withColumn("decoded", byte_bpe.decoder(model)(coded["token_ids"]).cast("string"))
 
 
