@@ -39,6 +39,10 @@ def drop_corrupt(df: DataFrame) -> DataFrame:
     return df.filter(F.col(CORRUPT).isNull())
 
 
+def _latest_first(df: DataFrame, order_by: str, tiebreak: list[str]) -> list[Column]:
+    return [F.col(order_by).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tiebreak if c in df.columns]]
+
+
 def dedup_latest(df: DataFrame, keys: list[str] | None = None,
                  order_by: str = "_ingestion_timestamp",
                  tiebreak: list[str] | None = None) -> DataFrame:
@@ -48,13 +52,19 @@ def dedup_latest(df: DataFrame, keys: list[str] | None = None,
     hot key is cut to one row per map task before it moves."""
     keys = keys or ["transaction_id"]
     tiebreak = TIEBREAK_COLUMNS if tiebreak is None else tiebreak
-    order: list[Column] = [F.col(order_by).desc_nulls_last()]
-    order += [F.col(c).asc_nulls_first() for c in tiebreak if c in df.columns]
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*_latest_first(df, order_by, tiebreak))
     return (df.withColumn("_rn", F.row_number().over(w))
               .filter(F.col("_rn") == 1).drop("_rn"))
 
 
+def rank_versions(bronze: DataFrame) -> DataFrame:
+    """Every bronze row with its ``_rank`` among the sound rows of its transaction, 1 being the
+    one that silver keeps, and ``_newest``, the latest ingestion of these rows."""
+    same = Window.partitionBy("transaction_id", F.col(CORRUPT).isNull())
+    order = same.orderBy(*_latest_first(bronze, "_ingestion_timestamp", TIEBREAK_COLUMNS))
+    return bronze.withColumns({"_rank": F.row_number().over(order), "_newest": F.first("_ingestion_timestamp").over(order)})
+
+
 def normalize_ids(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Upper-case and trim spaces (U+0020 only; tabs stay) from id columns."""
     cols = ID_COLUMNS if cols is None else cols

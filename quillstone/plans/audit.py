@@ -18,6 +18,8 @@ from quillstone.sources.tables import Lakehouse
 VERSIONED = ["customer_id", "product_id", "store_id", "transaction_date", "quantity", "unit_price",
              "discount_amount", "payment_method"]
 QUARANTINED_LINES = ("quarantine", "sales", "landing_lines")
+QUARANTINED_SALES = ("quarantine", "sales", "silver_sales")
+USABLE_SALES = ("silver", "sales", "usable_sales")
 LANDING_REPORT = ("quality", "sales", "landing_files")
 
 
@@ -98,3 +100,45 @@ def landing_report(lake: Lakehouse, batch_id: str = LANDING_BATCH_ID) -> DataFra
     """What ``validate_ingestion`` found for each file of a batch."""
     return lake.read_appended(*LANDING_REPORT, batch_col="_batch_id").filter(
         F.col("_batch_id") == batch_id).drop("_batch_id")
+
+
+def reconcile_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every bronze row, counted per run and file.
+
+    A row is corrupt, kept in silver, superseded by a later run, or a repeat of another row of
+    its run. The same window that picks silver's rows tells them apart, in one pass."""
+    ranked = cleaning.rank_versions(table(spark, data_dir, "txn_bronze"))
+    is_valid, first = F.col("_corrupt_record").isNull(), F.col("_rank") == 1
+    replaced = F.col("_ingestion_timestamp") < F.col("_newest")
+    return ranked.groupBy("_ingestion_timestamp", "_source_file").agg(
+        F.count("*").alias("bronze_rows"), F.count_if(is_valid & first).alias("kept_rows"),
+        F.count_if(~is_valid).alias("corrupt_rows"), F.count_if(is_valid & replaced).alias("superseded_rows"),
+        F.count_if(is_valid & ~first & ~replaced).alias("repeated_rows"))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str, days: int = 1, lake: Lakehouse | None = None) -> DataFrame:
+    """Per ingestion run, silver's rows and those that came more than ``days`` times 24 hours
+    after their sale."""
+    _, silver = sales.current_silver(spark, data_dir, lake)
+    delay = F.unix_micros("_ingestion_timestamp") - F.unix_micros("transaction_date")
+    return silver.groupBy("_ingestion_timestamp").agg(
+        F.count("*").alias("silver_rows"), F.count_if(delay > days * 86_400_000_000).alias("late_rows"))
+
+
+def quarantine_silver_sales(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                            lake: Lakehouse | None = None) -> DataFrame:
+    """Silver sales that break a critical rule, with the rules they break.
+
+    They are written to a table of their own and the remaining sales to another, from which
+    marts can be built; together the two are silver."""
+    lake, silver = sales.current_silver(spark, data_dir, lake, as_of)
+    broken = lambda rules: F.array_compact(F.array(*[F.when(holds, name) for name, holds in rules.items()]))
+    critical = {"bronze_transaction_id_not_null": F.col("transaction_id").isNull(),
+                "silver_net_amount_valid": F.col("net_amount") < 0,
+                "silver_no_future_dates": F.col("transaction_date") > F.lit(as_of).cast("timestamp")}
+    warning = {"silver_customer_id_format": ~F.col("customer_id").rlike(r"\ACUST[0-9]{4}\z")}
+    judged = silver.withColumns({"errors": broken(critical), "warnings": broken(warning)})
+    aside = lake.replace(judged.filter(F.size("errors") > 0), *QUARANTINED_SALES)
+    lake.replace(judged.filter(F.size("errors") == 0).drop("errors", "warnings"), *USABLE_SALES)
+    return aside.select("transaction_id", "customer_id", "store_id", "transaction_date", "net_amount",
+                        "_ingestion_timestamp", "_source_file", "errors", "warnings")

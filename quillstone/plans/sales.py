@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quillstone.functions.money import r2
+from quillstone.functions.money import exact, r2, round_half_up
 from quillstone.operators import cleaning, marts
 from quillstone.operators.profile import (quality_profile, table_counts,
                                           validity_counts)
@@ -257,3 +257,25 @@ def run_sales_flow(spark: SparkSession, data_dir: str, batch_id: str = LANDING_B
     lake.replace(quality_profile(silver, processed_at), *SILVER_PROFILE)
     written = write_marts(lake, silver, aggregated_at)
     return table_counts({"bronze": bronze, "silver": silver, **written})
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                              lake: Lakehouse | None = None) -> DataFrame:
+    """How many customers of each first-purchase month bought again later, and for how much.
+
+    Sales are first added up per customer and month, so the window that finds a customer's
+    first month sees at most one row a month, also for a card that many share."""
+    _, silver = current_silver(spark, data_dir, lake, as_of)
+    counted = silver.filter(F.col("customer_id").isNotNull() & (F.col("transaction_date") <= F.lit(as_of).cast("timestamp")))
+    monthly = counted.groupBy("customer_id", F.trunc("transaction_date_only", "month").alias("month")).agg(
+        F.sum(exact("net_amount")).alias("revenue"))
+    started = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    since = F.months_between("month", "cohort_month").cast("int")
+    found = started.groupBy("cohort_month", since.alias("months_since_first")).agg(
+        F.count("*").alias("active_customers"), round_half_up(F.sum("revenue")).alias("net_revenue"))
+    # Every customer is active in month 0.
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return found.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since_first", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "net_revenue")

@@ -264,3 +264,58 @@ SELECT transaction_id,
 FROM marked WHERE n = 1 OR state IS DISTINCT FROM before
 WINDOW w AS (PARTITION BY transaction_id ORDER BY _ingestion_timestamp)
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH sales AS (
+  SELECT *, date_trunc('month', transaction_date_only) AS month FROM ({SILVER_SALES_SQL})
+  WHERE customer_id IS NOT NULL AND transaction_date <= TIMESTAMPTZ '2026-07-01 09:00:00+00'
+), firsts AS (
+  SELECT customer_id, min(month) AS cohort_month FROM sales GROUP BY customer_id
+), sizes AS (
+  SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY cohort_month
+)
+SELECT CAST(cohort_month AS DATE) AS cohort_month,
+       CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since_first,
+       any_value(cohort_size) AS cohort_size, count(DISTINCT customer_id) AS active_customers,
+       count(DISTINCT customer_id) / any_value(cohort_size) AS retention, {_sum2('net_amount')} AS net_revenue
+FROM sales JOIN firsts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, month
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+SELECT _ingestion_timestamp, count(*) AS silver_rows,
+       count(*) FILTER (WHERE _ingestion_timestamp > transaction_date + INTERVAL 24 HOUR) AS late_rows
+FROM ({SILVER_SALES_SQL}) GROUP BY _ingestion_timestamp
+"""
+
+QUARANTINE_SILVER_SALES_SQL = f"""
+WITH judged AS (
+  SELECT *, list_filter([CASE WHEN transaction_id IS NULL THEN 'bronze_transaction_id_not_null' END,
+                         CASE WHEN net_amount < 0 THEN 'silver_net_amount_valid' END,
+                         CASE WHEN transaction_date > TIMESTAMPTZ '2026-07-01 09:00:00+00'
+                              THEN 'silver_no_future_dates' END], lambda x: x IS NOT NULL) AS errors,
+         CASE WHEN NOT regexp_full_match(customer_id, 'CUST[0-9]{{4}}') THEN ['silver_customer_id_format']
+              ELSE CAST([] AS VARCHAR[]) END AS warnings
+  FROM ({SILVER_SALES_SQL})
+)
+SELECT transaction_id, customer_id, store_id, transaction_date, net_amount, _ingestion_timestamp, _source_file,
+       errors, warnings
+FROM judged WHERE len(errors) > 0
+"""
+
+# Silver's latest ingestion per transaction decides which rows were superseded.
+RECONCILE_BRONZE_TO_SILVER_SQL = f"""
+WITH silver AS (SELECT transaction_id, _ingestion_timestamp AS taken, _source_file AS taken_from FROM ({SILVER_SALES_SQL})),
+kept AS (
+  SELECT taken AS _ingestion_timestamp, taken_from AS _source_file, count(*) AS kept_rows FROM silver GROUP BY ALL
+), fates AS (
+  SELECT b._ingestion_timestamp, b._source_file, count(*) AS bronze_rows,
+         count(*) FILTER (WHERE _corrupt_record IS NOT NULL) AS corrupt_rows,
+         count(*) FILTER (WHERE _corrupt_record IS NULL AND taken > b._ingestion_timestamp) AS superseded_rows
+  FROM txn_bronze b LEFT JOIN silver s ON b.transaction_id IS NOT DISTINCT FROM s.transaction_id
+  GROUP BY ALL
+)
+SELECT _ingestion_timestamp, _source_file, bronze_rows, coalesce(kept_rows, 0) AS kept_rows, corrupt_rows,
+       superseded_rows, bronze_rows - corrupt_rows - superseded_rows - coalesce(kept_rows, 0) AS repeated_rows
+FROM fates LEFT JOIN kept USING (_ingestion_timestamp, _source_file)
+"""

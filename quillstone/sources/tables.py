@@ -220,16 +220,3 @@ class Lakehouse:
             df = df.select(*[c if c in df.columns else F.lit(None).alias(c) for c in columns],
                            *[c for c in df.columns if c not in columns])
         return df
-
-    def compact(self, layer: str, schema: str, name: str, batch_col: str) -> None:
-        """Join the small files of an append table; no row changes.
-
-        Only batches that lie in several files are rewritten, each into files of the size
-        that adaptive execution aims at."""
-        rows = self.read_appended(layer, schema, name, batch_col)
-        spread = (rows.select(batch_col, F.col("_metadata.file_path").alias("file")).distinct()
-                  .groupBy(batch_col).count().filter("count > 1").select(batch_col))
-        staging = os.path.join(self.root, "_staging", uuid.uuid4().hex)
-        joined = self._staged(rows.join(spread, batch_col, "left_semi"), staging)
-        self.append(joined, layer, schema, name, batch_col)
-        files.delete(self.spark, staging)

@@ -58,19 +58,6 @@ def test_appended_columns_widen_the_table(spark):
         ("007", 1, None), ("8", None, "x")]
 
 
-def test_small_files_are_joined(spark):
-    lake, table = lakehouse(spark), ("bronze", "test", "rows")
-    rows = spark.range(1000).select("id", (F.col("id") % 3).cast("string").alias("batch"))
-    lake.append(rows, *table, batch_col="batch")
-    (rows.withColumn("batch", F.lit("many")).repartition(9).write.mode("append")
-     .partitionBy("batch").parquet(lake.append_path(*table)))
-    stored = lambda: lake.read_appended(*table, batch_col="batch")
-    count = lambda: stored().select("_metadata.file_path").distinct().count()
-    assert count() == 12
-    lake.compact(*table, batch_col="batch")
-    assert count() == 4 and stored().count() == 2000 and stored().select("id").distinct().count() == 1000
-
-
 def test_only_own_outdated_versions_are_deleted(spark):
     lake, table = lakehouse(spark), ("gold", "test", "mart")
     for number in range(3):
