@@ -83,8 +83,11 @@ def rejected_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     another type; bad_fields names them. 'missing_id': there is no transaction id."""
     reason = (F.when(F.col("_record").isNull(), "not_an_object").when(F.size("_wrong") > 0, "wrong_type")
               .when(F.col("transaction_id").isNull(), "missing_id"))
-    judged = _judged(lines.withColumn("_text", F.col(line_col)), "_text").withColumn("reason", reason)
-    return judged.filter(F.col("reason").isNotNull()).select(
+    judged = _judged(lines.withColumn("_text", F.col(line_col)), "_text").withColumns(
+        {"reason": reason, "_row": F.monotonically_increasing_id()})
+    # The row number keeps Spark from moving the filter below the parser, which would then run
+    # once for every mention of a field.
+    return judged.filter(F.col("reason").isNotNull() & (F.col("_row") >= 0)).select(
         *lines.columns, "reason", F.when(F.col("reason") == "wrong_type", F.col("_wrong")).alias("bad_fields"))
 
 
