@@ -35,6 +35,16 @@ def r2_avg(c: Column | str) -> Column:
     return round_half_up(F.avg(exact(c)), 2)
 
 
+def r2_mean(total: Column, n: Column) -> Column:
+    """Mean of ``n`` values with an exact sum, rounded half away from zero.
+
+    Whole numbers are divided, so that no digit is cut before rounding."""
+    micros = (F.abs(total) * 1_000_000).cast("decimal(34,0)")
+    count = n.cast("decimal(20,0)")
+    cents = F.call_function("div", 2 * micros + 10_000 * count, 20_000 * count)
+    return F.when(n > 0, F.sign(total) * cents / 100)
+
+
 def r2(c: Column) -> Column:
     """Round a double to cents, half away from zero, on its shortest decimal form."""
     return F.round(c, 2)

@@ -3,6 +3,7 @@ accuracy, gates, saved-model scoring and retraining on volume drift."""
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -39,6 +40,19 @@ def model_path(lake: Lakehouse, name: str) -> str:
     return lake.path("ml", "models", name)
 
 
+def save_model(lake: Lakehouse, name: str, model: PipelineModel, train_rows: int | None = None) -> None:
+    """Save a model as the next version of ``name``; earlier versions stay, to go back to."""
+    path = lake.next_version(model_path(lake, name))
+    model.write().overwrite().save(path)
+    lake.commit_version(path, json.dumps({"train_rows": train_rows}))
+
+
+def load_model(lake: Lakehouse, name: str, version: int | None = None) -> tuple[PipelineModel, int | None]:
+    """The model in use, or one of its versions, and the number of rows it was trained on."""
+    path, about = lake.committed_version(model_path(lake, name), version)
+    return PipelineModel.load(path), json.loads(about)["train_rows"]
+
+
 def numeric_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.feature_matrix(_rows(spark, data_dir))
 
@@ -55,10 +69,12 @@ def split_train_test(spark: SparkSession, data_dir: str, test_size: float = 0.2,
 
 
 def _fit(pipeline_for, train: DataFrame):
-    """Fit on the training rows, spread over the cluster and cached for the passes."""
+    """Fit on the training rows, spread over the cluster and cached for the passes; the model
+    and the number of its rows."""
     train = ml.spread(train).persist()
     try:
-        return pipeline_for(train.count()).fit(train)
+        n_train = train.count()
+        return pipeline_for(n_train).fit(train), n_train
     finally:
         train.unpersist()
 
@@ -70,24 +86,24 @@ def _train(spark: SparkSession, data_dir: str, kind: str, test_size: float = 0.2
     if kind == "forest":
         train = ml.about_rows(train, max_forest_rows)
     if kind == "logistic":
-        model = _fit(lambda n: ml.logistic_pipeline(n), train)
+        model, n_train = _fit(lambda n: ml.logistic_pipeline(n), train)
     else:
-        model = _fit(lambda n: ml.forest_pipeline(seed=seed), train)
-    return model, train, test
+        model, n_train = _fit(lambda n: ml.forest_pipeline(seed=seed), train)
+    return model, n_train, test
 
 
 def train_logistic(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Fit the logistic model on the training rows of May, save it, predict the test rows."""
     lake = lake or lakehouse(spark)
-    model, _, test = _train(spark, data_dir, "logistic")
-    model.write().overwrite().save(model_path(lake, "logistic"))
+    model, n_train, test = _train(spark, data_dir, "logistic")
+    save_model(lake, "logistic", model, n_train)
     return ml.predict(model, test, ["row_id", F.col("label").cast("int").alias("label")])
 
 
 def train_forest(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     lake = lake or lakehouse(spark)
-    model, _, test = _train(spark, data_dir, "forest")
-    model.write().overwrite().save(model_path(lake, "forest"))
+    model, n_train, test = _train(spark, data_dir, "forest")
+    save_model(lake, "forest", model, n_train)
     return ml.predict(model, test, ["row_id", F.col("label").cast("int").alias("label")])
 
 
@@ -97,13 +113,11 @@ def train_and_record(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     metrics row (model type, training size, test accuracy) to the run table, which keeps
     every run. Returns this run's row."""
     lake = lake or lakehouse(spark)
-    model, train, test = _train(spark, data_dir, "forest")
-    model.write().overwrite().save(model_path(lake, run_name))
-    acc = ml.accuracy(ml.predict(model, test, ["label"]))
-    n_train = train.agg(F.count(F.lit(1)).alias("train_samples"))
-    metrics = n_train.crossJoin(acc).select(
+    model, n_train, test = _train(spark, data_dir, "forest")
+    save_model(lake, run_name, model, n_train)
+    metrics = ml.accuracy(ml.predict(model, test, ["label"])).select(
         F.lit("RandomForest").alias("model_type"),
-        F.col("train_samples").cast("bigint"), F.col("accuracy").alias("test_accuracy"))
+        F.lit(n_train).cast("bigint").alias("train_samples"), F.col("accuracy").alias("test_accuracy"))
     run_id = f"{run_name}-{uuid.uuid4().hex}"
     lake.append(metrics.withColumns({"run_name": F.lit(run_name), "run_id": F.lit(run_id)}),
                 "ml", "runs", "training_metrics", "run_id")
@@ -116,10 +130,9 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, lake: Lakehouse | N
     """Score the labelled May rows with the saved forest, report accuracy and write the
     evaluation table's feature statistics as CSV."""
     lake = lake or lakehouse(spark)
-    path = model_path(lake, "forest")
-    if not lake.exists_path(path):
+    if not lake.exists_path(model_path(lake, "forest")):
         train_and_record(spark, data_dir, lake)
-    model = PipelineModel.load(path)
+    model, _ = load_model(lake, "forest")
     evaluation = labelled_baseline(spark, data_dir)
     stats = drift_ops.feature_statistics(drift_ops.long_values(evaluation, FEATURES))
     write_csv(stats, os.path.join(lake.root, "reports", "evaluation_feature_statistics"),
@@ -129,10 +142,9 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, lake: Lakehouse | N
 
 
 def _saved_logistic(spark: SparkSession, data_dir: str, lake: Lakehouse) -> PipelineModel:
-    path = model_path(lake, "logistic")
-    if not lake.exists_path(path):
+    if not lake.exists_path(model_path(lake, "logistic")):
         train_logistic(spark, data_dir, lake)
-    return PipelineModel.load(path)
+    return load_model(lake, "logistic")[0]
 
 
 def score_feature_table(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -174,12 +186,12 @@ def accuracy_gate(spark: SparkSession, data_dir: str, min_accuracy: float = MIN_
     """Train the logistic model, score the evaluation table (the held-out rows by
     default) and pass when accuracy reaches the minimum; only a passing model is saved."""
     lake = lake or lakehouse(spark)
-    model, _, test = _train(spark, data_dir, "logistic")
+    model, n_train, test = _train(spark, data_dir, "logistic")
     evaluation = test if evaluation is None else evaluation
     acc = ml.accuracy(ml.predict(model, evaluation, ["label"])).first()["accuracy"]
     passed = acc is not None and acc >= min_accuracy
     if passed:
-        model.write().overwrite().save(model_path(lake, "gated_logistic"))
+        save_model(lake, "gated_logistic", model, n_train)
     return spark.createDataFrame([(acc, float(min_accuracy), passed)],
                                  "accuracy double, min_accuracy double, passed boolean")
 
@@ -235,5 +247,33 @@ def retrain_on_drift(spark: SparkSession, data_dir: str, min_accuracy: float = M
         data.unpersist()
     status = "SAVED" if acc is not None and acc >= min_accuracy else "REJECTED"
     if status == "SAVED":
-        model.write().overwrite().save(model_path(lake, "retrained_logistic"))
+        save_model(lake, "retrained_logistic", model, n_train)
     return spark.createDataFrame([(signal, status, n_train, n_test, acc)], schema)
+
+
+def promote_better_model(spark: SparkSession, data_dir: str, min_accuracy: float = MIN_ACCURACY,
+                         test_size: float = 0.25, seed: int = 42, lake: Lakehouse | None = None) -> DataFrame:
+    """Train a challenger on the latest snapshots; it replaces the saved logistic model only if it
+    reaches ``min_accuracy`` and beats that model on held-out rows that neither has seen.
+
+    The challenger becomes the model's next version, so ``load_model`` still finds the old one.
+    Without rows to train on there is no challenger, and the saved model stays."""
+    lake = lake or lakehouse(spark)
+    _saved_logistic(spark, data_dir, lake)
+    champion, champion_rows = load_model(lake, "logistic")
+    rows = prepare_training_set(spark, data_dir, "DRIFT", lake)
+    data = ml.spread(ml.split(rows, test_size=test_size, seed=seed)).persist()
+    try:
+        train, test = data.filter(~F.col("is_test")), data.filter(F.col("is_test"))
+        n_train, n_test = train.count(), test.count()
+        challenger = ml.logistic_pipeline(n_train).fit(train) if n_train else None
+        old, new = (model and ml.accuracy(ml.predict(model, test, ["label"])).first()["accuracy"]
+                    for model in (champion, challenger))
+    finally:
+        data.unpersist()
+    better = new is not None and new >= min_accuracy and new > old
+    if better:
+        save_model(lake, "logistic", challenger, n_train)
+    return spark.createDataFrame(
+        [("champion", champion_rows, n_test, old, not better), ("challenger", n_train, n_test, new, better)],
+        "model string, train_rows bigint, test_rows bigint, accuracy double, in_service boolean")

@@ -72,6 +72,22 @@ class Lakehouse:
         """Folder of the latest committed version, or of one ``ahead`` of it."""
         return os.path.join(path, f"{_VERSION_PREFIX}{max(self._versions(path), default=0) + ahead:08d}")
 
+    def next_version(self, path: str) -> str:
+        """Folder for the next version of something that is not a table, such as a model."""
+        return self._version_path(path, ahead=1)
+
+    def commit_version(self, folder: str, about: str) -> None:
+        """Let readers find a version folder that is complete; ``about`` is kept with it."""
+        files.write_text(self.spark, os.path.join(folder, "_SUCCESS"), about)
+
+    def committed_version(self, path: str, version: int | None = None) -> tuple[str, str]:
+        """Folder of the latest committed version, or of the one given, and what was said about it."""
+        folder = self._version_path(path) if version is None else os.path.join(path, f"{_VERSION_PREFIX}{version:08d}")
+        about = files.read_text(self.spark, os.path.join(folder, "_SUCCESS"))
+        if about is None:
+            raise FileNotFoundError(f"no committed version at {folder}")
+        return folder, about
+
     def exists(self, layer: str, schema: str, name: str) -> bool:
         return bool(self._versions(self.path(layer, schema, name)))
 

@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from quillstone.functions.money import r2_mean
 from quillstone.operators import customer_features, history
 from quillstone.plans import audit, features, sales
 from quillstone.plans.common import lakehouse
@@ -104,3 +105,34 @@ def test_whole_months(spark):
     df = spark.createDataFrame(days, "first string, months int").withColumn("first", F.to_date("first"))
     got = df.select("months", customer_features.whole_months(F.col("first"), F.lit(dt.date(2026, 7, 1)))).collect()
     assert all(a == b for a, b in got)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backfilled_features_are_those_known_then(spark, data_root, tmp_path, scale):
+    """Each day equals the features of a silver table built from the bronze rows of that time."""
+    data_dir, days = f"{data_root}/{scale}", [dt.date(2025, 2, 1), dt.date(2025, 11, 17), dt.date(2026, 6, 1)]
+    found = features.backfill_ml_features(spark, data_dir, days).cache()
+    silver = sales.build_silver_sales(spark, data_dir)
+    bronze = spark.read.parquet(f"{data_dir}/txn_bronze.parquet")
+    for day in days:
+        before = str(tmp_path / str(day))
+        midnight = F.lit(day).cast("timestamp")
+        bronze.filter(F.col("_ingestion_timestamp") < midnight).write.parquet(f"{before}/txn_bronze.parquet")
+        expected = features.update_ml_features(spark, before, day)
+        again = silver.filter((F.col("transaction_date") >= midnight)
+                              & (F.col("transaction_date") < F.date_add(F.lit(day), 30).cast("timestamp")))
+        labelled = expected.join(again.select("customer_id").distinct().withColumn("label", F.lit(1)), "customer_id", "left")
+        labelled = labelled.fillna(0, ["label"]).select(*found.columns)
+        part = found.filter(F.col("snapshot_date") == F.lit(day))
+        assert part.count() == labelled.count() > 0
+        assert part.exceptAll(labelled).isEmpty()
+    alone = features.backfill_ml_features(spark, data_dir, days[1:2])
+    assert alone.exceptAll(found).isEmpty() and alone.count() == found.filter(F.col("snapshot_date") == F.lit(days[1])).count()
+    assert {r[0] for r in found.select("label").distinct().collect()} == {0, 1}
+
+
+def test_half_cents_round_away_from_zero(spark):
+    rows = spark.createDataFrame([("0.01", 2, 0.01), ("-0.01", 2, -0.01), ("0.01", 3, 0.0), ("1.00", 3, 0.33), ("0", 0, None)],
+                                 "total string, n long, mean double")
+    got = rows.select("mean", r2_mean(F.col("total").cast("decimal(38,6)"), F.col("n"))).collect()
+    assert all(a == b for a, b in got)

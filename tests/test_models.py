@@ -1,7 +1,6 @@
 """Saved, rejected and skipped outcomes of the classifier jobs, and monitoring."""
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from quillstone.operators import ml
@@ -22,7 +21,7 @@ def test_gate_saves_only_a_passing_model(spark, sf001, lake):
     none = models.accuracy_gate(spark, sf001, evaluation=empty, lake=lake).first()
     assert none["accuracy"] is None and not none["passed"] and not lake.exists_path(path)
     assert models.accuracy_gate(spark, sf001, min_accuracy=0.5, lake=lake).first()["passed"]
-    assert PipelineModel.load(path).stages
+    assert models.load_model(lake, "gated_logistic")[0].stages
 
 
 @pytest.mark.parametrize("signal,minimum,status", [("NO_DRIFT", 0.5, "SKIPPED"), (None, 0.5, "SKIPPED"),
@@ -81,3 +80,31 @@ def test_features_default_to_the_numeric_columns(spark):
     assert [r["feature"] for r in lake.read(*drift.SERVING_ALERTS).collect()] == ["shared"]
     only = drift.training_serving_drift(spark, "", baseline, current, ["gone"], lake)
     assert [r["feature"] for r in only.collect()] == ["gone"]
+
+
+def test_only_a_better_challenger_takes_over(spark, sf001):
+    lake = lakehouse(spark)
+    models.train_logistic(spark, sf001, lake)
+    stay = {r["model"]: r for r in models.promote_better_model(spark, sf001, min_accuracy=1.01, lake=lake).collect()}
+    assert stay["champion"]["in_service"] and not stay["challenger"]["in_service"]
+    with pytest.raises(FileNotFoundError):
+        models.load_model(lake, "logistic", version=2)
+    june = models.prepare_training_set(spark, sf001, "DRIFT", lake).count()
+    assert stay["challenger"]["train_rows"] + stay["challenger"]["test_rows"] == june
+    may = ml.split(models.labelled_baseline(spark, sf001)).filter("not is_test").count()
+    assert stay["champion"]["train_rows"] == may and stay["champion"]["test_rows"] == stay["challenger"]["test_rows"]
+
+    # A champion that learned from shuffled labels loses; its version stays to go back to.
+    wrong = models.labelled_baseline(spark, sf001).withColumn("label", (F.col("label") + 1) % 3)
+    models.save_model(lake, "logistic", ml.logistic_pipeline(may).fit(wrong), 7)
+    found = {r["model"]: r for r in models.promote_better_model(spark, sf001, min_accuracy=0.5, lake=lake).collect()}
+    assert found["challenger"]["in_service"] and found["challenger"]["accuracy"] > found["champion"]["accuracy"]
+    assert found["champion"]["train_rows"] == 7 == models.load_model(lake, "logistic", version=2)[1]
+    assert models.load_model(lake, "logistic")[1] == found["challenger"]["train_rows"]
+
+
+def test_no_snapshots_no_challenger(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/feature_rows.parquet")
+    rows.filter(F.month("snapshot_date") == 5).write.parquet(str(tmp_path / "feature_rows.parquet"))
+    found = {r["model"]: r[1:] for r in models.promote_better_model(spark, str(tmp_path)).collect()}
+    assert found["challenger"] == (0, 0, None, False) and found["champion"][1:] == (0, None, True)
