@@ -9,7 +9,8 @@ Three table kinds are needed:
 * **Append tables** (bronze, run metrics) are partitioned by a batch column. Appending
   replaces only the partitions of the batch being written (dynamic partition overwrite),
   so re-sending a batch leaves the table as after the first append. New columns widen the
-  schema; readers merge schemas.
+  schema; readers merge schemas. ``compact`` joins the files of many batches into a
+  versioned table beside them; a batch that still has a folder is read from there.
 * **Versioned tables** (marts, quality history) are replaced as a whole. Parquet
   cannot overwrite a folder that the same job is reading, so each write goes to a new
   ``v=<n>`` folder and readers take the highest version that has committed (holds
@@ -38,6 +39,8 @@ from quillstone.sources import files
 
 _VERSION_PREFIX = "v="
 _SCHEMA_FILE = "_columns.json"
+# Suffix of the table that holds the joined files of an append table.
+_COMPACTED = "_compacted"
 # Partition column of merge tables: where a key was first placed; it never changes.
 PLACE = "_place"
 
@@ -49,7 +52,7 @@ class Lakehouse:
     spark: SparkSession
     root: str
     env: str = "prod"
-    #: Version folders that this object wrote; only these may be deleted again.
+    #: Version and batch folders that this object wrote; only these may be deleted again.
     written: set[str] = field(default_factory=set)
 
     def catalog(self, layer: str) -> str:
@@ -120,15 +123,26 @@ class Lakehouse:
         Versions replaced less than ``keep_for`` ago stay for readers that still use them. A
         version that another run wrote is never deleted here; those left are returned, for the
         storage's own clean-up rules."""
-        path, left = self.path(layer, schema, name), []
+        path, expired, left = self.path(layer, schema, name), [], []
         folders = [os.path.join(path, f"{_VERSION_PREFIX}{v:08d}") for v in self._versions(path)]
         for old, newer in zip(folders[:-1], folders[1:], strict=True):
-            replaced = files.seconds_since_change(self.spark, os.path.join(newer, "_SUCCESS"))
-            if old in self.written and replaced >= keep_for.total_seconds():
-                files.delete(self.spark, old)
-            else:
-                left.append(old)
-        return left
+            (expired if self._age(os.path.join(newer, "_SUCCESS")) >= keep_for else left).append(old)
+        return left + self.drop_own(expired)
+
+    def _age(self, path: str) -> dt.timedelta:
+        return dt.timedelta(seconds=files.seconds_since_change(self.spark, path))
+
+    def drop_own(self, folders: list[str]) -> list[str]:
+        """Delete those of ``folders`` that this run wrote; the others are returned."""
+        for folder in self.written.intersection(folders):
+            files.delete(self.spark, folder)
+        return [folder for folder in folders if folder not in self.written]
+
+    def stored_rows(self, layer: str, schema: str, name: str) -> DataFrame:
+        """Every row in the table's data files on disk, outdated ones included, without columns."""
+        paths = [p for p in (self.path(layer, schema, name), self.path(layer, schema, name + _COMPACTED))
+                 if files.exists(self.spark, p)]
+        return self.spark.read.option("recursiveFileLookup", True).schema("_none int").parquet(*paths)
 
     def exists_path(self, path: str) -> bool:
         return files.exists(self.spark, path)
@@ -217,9 +231,40 @@ class Lakehouse:
         if new:
             files.write_text(self.spark, os.path.join(path, _SCHEMA_FILE),
                              T.StructType([*known.fields, *new]).json())
+        before = self._batch_folders(path, batch_col)
         (df.hint("rebalance", batch_col).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(batch_col).parquet(path))
+        self.written.update(set(self._batch_folders(path, batch_col)).difference(before))
+
+    def _batch_folders(self, path: str, batch_col: str) -> list[str]:
+        return [os.path.join(path, d) for d in files.list_dirs(self.spark, path) if d.startswith(f"{batch_col}=")]
+
+    def compact(self, layer: str, schema: str, name: str, batch_col: str,
+                keep_for: dt.timedelta = dt.timedelta(0)) -> list[str]:
+        """Join the files of an append table's batches into few large ones.
+
+        They form the next version of a table beside it, in order of batch. Readers prefer a batch's
+        own folder while there is one, so the rows are the same before, during and after. The
+        folders are deleted once the joined files are ``keep_for`` old, if this run wrote them;
+        those left are returned."""
+        path, joined = self.path(layer, schema, name), self.path(layer, schema, name + _COMPACTED)
+        folders = self._batch_folders(path, batch_col)
+        age = lambda: self._age(os.path.join(self._version_path(joined), "_SUCCESS"))
+        if folders and (not self._versions(joined) or min(map(self._age, folders)) <= age()):
+            target = self._version_path(joined, ahead=1)
+            (self.read_appended(layer, schema, name, batch_col).hint("rebalance", batch_col)
+                 .sortWithinPartitions(batch_col).write.parquet(target))
+            self.written.add(target)
+        left = self.drop_outdated(layer, schema, name + _COMPACTED, keep_for)
+        if folders and age() < keep_for:
+            return left + folders
+        return left + self.drop_own(folders)
+
+    def drop_compacted(self, layer: str, schema: str, name: str) -> list[str]:
+        """Delete the joined files of a table whose batches all have folders of their own again."""
+        joined = self.path(layer, schema, name + _COMPACTED)
+        return self.drop_own([os.path.join(joined, f"{_VERSION_PREFIX}{v:08d}") for v in self._versions(joined)])
 
     def read_appended(self, layer: str, schema: str, name: str, batch_col: str,
                       columns: list[str] | None = None) -> DataFrame | None:
@@ -232,6 +277,10 @@ class Lakehouse:
             return None
         fields = [f for f in known.fields if f.name != batch_col] + [known[batch_col]]
         df = self.spark.read.schema(T.StructType(fields)).parquet(path)
+        joined = self.read_or_none(layer, schema, name + _COMPACTED)
+        if joined is not None:
+            own = F.broadcast(df.select(batch_col).distinct())
+            df = joined.join(own, batch_col, "left_anti").unionByName(df, allowMissingColumns=True).select(*df.columns)
         if columns:
             df = df.select(*[c if c in df.columns else F.lit(None).alias(c) for c in columns],
                            *[c for c in df.columns if c not in columns])
