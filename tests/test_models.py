@@ -108,3 +108,18 @@ def test_no_snapshots_no_challenger(spark, sf001, tmp_path):
     rows.filter(F.month("snapshot_date") == 5).write.parquet(str(tmp_path / "feature_rows.parquet"))
     found = {r["model"]: r[1:] for r in models.promote_better_model(spark, str(tmp_path)).collect()}
     assert found["challenger"] == (0, 0, None, False) and found["champion"][1:] == (0, None, True)
+
+
+def test_a_forest_grown_in_parts_votes_as_one(spark, sf001):
+    lake, rows = lakehouse(spark), models.labelled_baseline(spark, sf001)
+    n_rows = models.save_forest(lake, "forest", rows, trees=6, max_nodes=4 * rows.count())
+    path, _ = lake.committed_version(models.model_path(lake, "forest"))
+    parts = [models.PipelineModel.load(f"{path}/{part}") for part in models.files.list_dirs(spark, path)]
+    trees = [part.stages[-1].getNumTrees for part in parts]
+    assert len(parts) > 1 and sum(trees) == 6 and n_rows == rows.count()
+    found = {r[0]: r[1] for r in models.predict_with_forest(lake, "forest", rows, ["row_id"]).collect()}
+    votes = {}
+    for part in parts:
+        for r in part.transform(rows).select("row_id", "rawPrediction").collect():
+            votes[r[0]] = votes.get(r[0], 0) + r[1].toArray()
+    assert found == {row: int(given.argmax()) for row, given in votes.items()}
