@@ -123,3 +123,10 @@ def test_a_forest_grown_in_parts_votes_as_one(spark, sf001):
         for r in part.transform(rows).select("row_id", "rawPrediction").collect():
             votes[r[0]] = votes.get(r[0], 0) + r[1].toArray()
     assert found == {row: int(given.argmax()) for row, given in votes.items()}
+
+
+def test_a_forest_counts_all_rows_it_learned_from(spark, sf001):
+    rows = models.labelled_baseline(spark, sf001)
+    n_rows = rows.count()
+    lake = lakehouse(spark)
+    assert models.save_forest(lake, "small_parts", rows, trees=2, max_rows=n_rows // 2, max_nodes=1) == n_rows
