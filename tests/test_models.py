@@ -130,3 +130,9 @@ def test_a_forest_counts_all_rows_it_learned_from(spark, sf001):
     n_rows = rows.count()
     lake = lakehouse(spark)
     assert models.save_forest(lake, "small_parts", rows, trees=2, max_rows=n_rows // 2, max_nodes=1) == n_rows
+
+
+def test_parts_of_a_forest_learn_from_different_rows(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "row_id")
+    first, second = (ml.about_rows(rows, 2000, draw=draw) for draw in (0, 1))
+    assert first.intersect(second).count() < 400
