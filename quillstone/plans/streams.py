@@ -27,7 +27,7 @@ def ingest_landing_stream(spark: SparkSession, data_dir: str, landing_dir: str,
                           silver_as_of: dt.datetime = AS_OF,
                           ingested_at: dt.datetime = LANDING_AS_OF,
                           processed_at: dt.datetime = LANDING_PROCESSED_AT,
-                          files_per_batch: int = 64, run_id: str | None = None) -> DataFrame:
+                          files_per_batch: int | None = None, run_id: str | None = None) -> DataFrame:
     """Silver starts as the daily build over bronze (when the lakehouse has none yet);
     then every landing file not yet taken is streamed in. Returns silver afterwards."""
     lake = lake or lakehouse(spark)

@@ -23,12 +23,20 @@ from quillstone.sources.tables import Lakehouse
 BRONZE = ("bronze", "sales", "txn_bronze")
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 64) -> DataFrame:
-    """The landing folder (searched recursively) as a stream of parsed JSON lines."""
+#: A merge may rewrite much of silver, however few rows it brings. So a micro-batch takes as many
+#: files as hold about this many bytes.
+BATCH_BYTES = 4 << 30
+
+
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The landing folder (searched recursively) as a stream of parsed JSON lines.
+
+    Micro-batches hold about ``BATCH_BYTES``, or ``files_per_batch`` files if that is given."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     reader = (spark.readStream
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.json")
-              .option("maxFilesPerTrigger", files_per_batch))
+              .option(*limit))
     lines = reader.text(landing_dir).select("value", F.col("_metadata.file_path").alias("_path"))
     return parse_lines(lines, "value")
 
@@ -63,7 +71,7 @@ def merge_landing_batch(lake: Lakehouse, batch: DataFrame, batch_id: str, prefix
 
 def ingest_stream(spark: SparkSession, landing_dir: str, lake: Lakehouse, checkpoint: str,
                   run_id: str, ingested_at: dt.datetime, processed_at: dt.datetime,
-                  files_per_batch: int = 64):
+                  files_per_batch: int | None = None):
     """Start the stream and run it until every file present has been taken
     (``availableNow``). Returns the finished query."""
     prefix = f"{run_id}-"

@@ -209,3 +209,14 @@ def test_replayed_stream_batch_changes_nothing(spark):
                             when + dt.timedelta(minutes=30))
     rows = silver_table.read(lake).collect()
     assert sorted(r.transaction_id or "" for r in rows) == ["", "TXN1"]
+
+
+def test_many_small_files_are_merged_at_once(spark, tmp_path):
+    from quillstone.streaming.landing import BRONZE, ingest_stream
+    for n in range(70):  # made-up sales, one to a file
+        (tmp_path / f"{n}.json").write_text(json.dumps({"transaction_id": f"T{n}", "quantity": 1}))
+    lake, at = lakehouse(spark), dt.datetime(2026, 7, 3, tzinfo=dt.timezone.utc)
+    ingest_stream(spark, str(tmp_path), lake, f"{lake.root}/_checkpoints/landing", "run", at, at)
+    landed = lake.read_appended(*BRONZE, batch_col="_batch_id")
+    assert (landed.count(), landed.select("_batch_id").distinct().count()) == (70, 1)
+    assert silver_table.read(lake).count() == 70
