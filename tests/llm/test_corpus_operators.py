@@ -171,7 +171,7 @@ def test_tokens_equal_the_public_tokenizer(docs, texts):
 
 
 def test_the_last_stage_decodes_what_it_encodes(spark, docs, texts):
-    coded = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    coded = corpus_pipeline.STAGES[-1][1](spark, docs, "").orderBy("doc_id").collect()
     assert [r["decoded"] for r in coded] == [t or "" for t in texts]
 
 
