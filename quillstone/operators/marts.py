@@ -3,7 +3,9 @@
 Each mart is one ``groupBy().agg()``: Spark aggregates partially before the shuffle,
 so a hot store, product or customer (the walk-in card holds about a tenth of all sales)
 costs one partial row per map task, not one task holding all its rows. Distinct counts
-expand rows once per distinct column and de-duplicate before the final shuffle.
+expand rows once per distinct column and de-duplicate before the final shuffle. Only the
+daily mart gathers sets instead: what one store sells in one day is small, and its rows
+are then shuffled once.
 
 Money sums and means run on exact decimals (see ``functions.money``).
 """
@@ -26,6 +28,11 @@ def _stamp(df: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     return df.withColumn("_aggregated_timestamp", value)
 
 
+def _n_different(c: str) -> Column:
+    """Number of different values, NULL aside, where a group has few: they are held in memory."""
+    return F.size(F.collect_set(c)).cast("bigint")
+
+
 def daily_sales_summary(silver: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     out = silver.groupBy("transaction_date_only", "store_id").agg(
         F.count("transaction_id").alias("transaction_count"),
@@ -33,8 +40,8 @@ def daily_sales_summary(silver: DataFrame, as_of: dt.datetime | Column) -> DataF
         r2_sum("gross_amount").alias("gross_revenue"),
         r2_sum("discount_amount").alias("total_discounts"),
         r2_sum("net_amount").alias("net_revenue"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("product_id").alias("unique_products"),
+        _n_different("customer_id").alias("unique_customers"),
+        _n_different("product_id").alias("unique_products"),
         r2_avg("net_amount").alias("avg_transaction_value"),
     )
     return _stamp(out, as_of)

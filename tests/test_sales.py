@@ -2,7 +2,9 @@
 
 import pytest
 
+from quillstone.operators import marts
 from quillstone.plans import sales, sales_sql
+from quillstone.plans.common import AS_OF
 from tests.compare import assert_same_rows, duckdb_frame
 
 
@@ -19,3 +21,16 @@ def test_sales_against_sql(spark, data_root, job, sql, scale):
     actual = getattr(sales, job)(spark, data_dir).toPandas()
     expected = duckdb_frame(data_dir, sql)
     assert_same_rows(actual, expected)
+
+
+def test_daily_mart_moves_each_sale_once(spark):
+    """Different customers and products are counted without copies of the rows; NULL is none."""
+    sales_of_a_day = [("T1", "C1", "P1"), ("T2", "C1", "P2"), ("T3", None, "P2"), ("T4", "C2", None)]
+    silver = spark.createDataFrame(sales_of_a_day, "transaction_id string, customer_id string, product_id string").selectExpr(
+        "*", "DATE'2026-05-01' AS transaction_date_only", "'S1' AS store_id", "1 AS quantity",
+        "2D AS gross_amount", "0D AS discount_amount", "2D AS net_amount")
+    mart = marts.daily_sales_summary(silver, AS_OF)
+    row = mart.first()
+    assert (row["transaction_count"], row["unique_customers"], row["unique_products"]) == (4, 2, 2)
+    plan = mart._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
