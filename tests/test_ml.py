@@ -1,5 +1,7 @@
 """Classifier building blocks: split, labels, accuracy, scoring requests."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +63,16 @@ def test_logistic_accuracy_floor(spark, sf001):
     preds = models.train_logistic(spark, sf001)
     acc = ml.accuracy(preds).first().accuracy
     assert acc >= 0.9
+
+
+def test_parts_of_a_forest_stay_small(spark, monkeypatch):
+    """However large its trees, the driver never holds many more nodes than fit into its memory."""
+    nodes, sizes = 17_000, []
+
+    def pipeline(trees, seed):
+        return SimpleNamespace(fit=lambda _: SimpleNamespace(stages=[SimpleNamespace(totalNumNodes=trees * nodes)]))
+
+    monkeypatch.setattr(ml, "forest_pipeline", pipeline)
+    ml.grow_forest(spark.range(10), 200_000, lambda part: sizes.append(part.stages[-1].totalNumNodes))
+    assert sum(sizes) == 100 * nodes
+    assert max(sizes) <= 150_000
