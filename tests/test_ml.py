@@ -75,4 +75,4 @@ def test_parts_of_a_forest_stay_small(spark, monkeypatch):
     monkeypatch.setattr(ml, "forest_pipeline", pipeline)
     ml.grow_forest(spark.range(10), 200_000, lambda part: sizes.append(part.stages[-1].totalNumNodes))
     assert sum(sizes) == 100 * nodes
-    assert max(sizes) <= 150_000
+    assert max(sizes) <= 50_000
