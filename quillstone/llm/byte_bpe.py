@@ -23,6 +23,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Byte b is written as the character FIRST + b: none of them is white space or special.
 FIRST = 0x100
 TO_CHARS = {b: chr(FIRST + b) for b in range(256)}
+#: Texts coded at a time; their result is handed on before the next ones are read.
+SLICE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -106,11 +108,18 @@ def _codec(model: bytes) -> Codec:
     return Codec(model)
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches in short slices, so that memory does not follow the size of a batch."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE):
+            yield batch.slice(at, SLICE)
+
+
 def encoder(model: bytes):
     """Column function: text to token ids. A null text gives no ids, like an empty one."""
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model)
-        for batch in texts:
+        for batch in _slices(texts):
             ids = [codec.encode(t.as_py() or "") for t in batch]
             borders = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(borders), pa.array(np.frombuffer(b"".join(ids), np.int32)))
@@ -121,7 +130,7 @@ def decoder(model: bytes):
     """Column function: token ids to the bytes they stand for; null gives empty bytes."""
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model)
-        for batch in batches:
+        for batch in _slices(batches):
             yield pa.array([codec.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in batch], pa.binary())
     return F.arrow_udf(decode, "binary")
 

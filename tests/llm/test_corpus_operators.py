@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -170,6 +171,15 @@ def test_tokens_equal_the_public_tokenizer(docs, texts):
         assert bytes(row["back"]) == (row["text"] or "").encode()
 
 
+def test_large_batches_are_coded_in_slices():
+    """No more than a slice of a batch is held as Python objects at a time."""
+    model, texts = byte_bpe.load_model(), [f"line {i}" for i in range(3 * byte_bpe.SLICE + 1)]
+    coded = list(byte_bpe.encoder(model).func(iter([pa.array(texts)])))
+    decoded = list(byte_bpe.decoder(model).func(iter([pa.concat_arrays(coded)])))
+    assert [len(part) for part in coded] == [len(part) for part in decoded] == [byte_bpe.SLICE] * 3 + [1]
+    assert b"\n".join(t.as_py() for part in decoded for t in part).decode().split("\n") == texts
+
+
 def test_the_last_stage_decodes_what_it_encodes(spark, docs, texts):
     coded = corpus_pipeline.STAGES[-1][1](spark, docs, "").orderBy("doc_id").collect()
     assert [r["decoded"] for r in coded] == [t or "" for t in texts]
