@@ -1,7 +1,12 @@
 """Silver and gold jobs against reference SQL, and the lakehouse write semantics."""
 
+import random
+
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from quillstone.functions import money
 from quillstone.operators import marts
 from quillstone.plans import sales, sales_sql
 from quillstone.plans.common import AS_OF
@@ -34,3 +39,28 @@ def test_daily_mart_moves_each_sale_once(spark):
     assert (row["transaction_count"], row["unique_customers"], row["unique_products"]) == (4, 2, 2)
     plan = mart._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_sums_and_means_are_those_of_exact_decimals(spark):
+    draw = random.Random(1)
+    odd = [None, -0.0, 0.005, 1.005, 2.5e-7, -5e-7, 0.1 + 0.2, 123456789.125, 8.5e17]
+    rows = [(i % 50, draw.choice([*odd, round(draw.uniform(-900, 900), draw.randint(0, 9))])) for i in range(600)]
+    values = spark.createDataFrame([*rows, (50, None)], "k int, v double")
+    found = values.groupBy("k").agg(money.exact_sum("v").alias("total"), F.sum(money.exact("v")).alias("total_want"),
+                                    money.r2_avg("v").alias("mean"), money.round_half_up(F.avg(money.exact("v"))).alias("mean_want"))
+    for r in found.collect():
+        assert (r["total"], r["mean"]) == (r["total_want"], r["mean_want"])
+
+
+def test_amounts_and_date_parts_do_not_move_with_silver(spark, sf0001, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def seen(writer, path, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", seen)
+    sales.build_silver_sales(spark, sf0001)
+    above, below = plans[-1].split("RebalancePartitions")
+    for name in ("gross_amount", "net_amount", "transaction_year"):
+        assert name in above and name not in below
